@@ -22,10 +22,11 @@ micros while the campaign's ``budget`` text is converted to units.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from admart import schemas as S
+from admart.functions import sqltext as sq
 from admart.functions.kpis import kpi_columns
 from admart.functions.money import guarded_micros, micros_to_units
 from admart.functions.time import ts_lit
@@ -81,28 +82,47 @@ def batch_metric_sums(ad: DataFrame) -> DataFrame:
             .agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
 
+def latest_ads_with_sums(ad: DataFrame) -> DataFrame:
+    """Newest ad row per (adid, day, device) with its load's measure sums
+    (``sum_<measure>`` columns).
+
+    Both windows partition by the ad key (the sums window adds the load
+    time), so the ad rows are shuffled once for both; the sums need every
+    row of the load, so no row is dropped before the shuffle.
+    """
+    load = Window.partitionBy(*AD_KEY, S.LOAD_TS)
+    newest = Window.partitionBy(*AD_KEY).orderBy(
+        F.col(S.LOAD_TS).desc(), *[F.col(c).asc_nulls_first() for c in ad_tie_break(ad)])
+    return (ad.repartition(*AD_KEY)
+            .select("*", *[F.sum(m).over(load).alias(f"sum_{m}") for m in MEASURES])
+            .withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1).drop("_rank"))
+
+
 def performance_joined(raw: RawReports, start, finish, run_ts) -> DataFrame:
-    """Kept ad rows joined to their kept campaign (``c``), ad group (``g``),
-    batch sums (``m``) and budget (``b``); the ad row is aliased ``a``."""
-    ad_window = load_window(raw.ad, start, finish)
+    """Kept ad rows (alias ``a``, with ``sum_*`` measures of their load)
+    joined to their kept campaign (``c``), ad group (``g``) and budget
+    (``b``) rows.
+
+    Campaign and ad group rows are unique per their window key, so each join
+    is on that key with the account (and campaign) compared after it: the
+    result is that of joining on all columns, while the smaller side keeps
+    the partitioning of its window and is not shuffled again.
+    """
+    ads = latest_ads_with_sums(load_window(raw.ad, start, finish)).alias("a")
     campaigns = latest_campaigns(load_window(raw.campaign, start, finish)).alias("c")
     adgroups = latest_adgroups(load_window(raw.adgroup, start, finish)).alias("g")
-    ads = latest_ads(ad_window).alias("a")
-    sums = batch_metric_sums(ad_window).alias("m")
     budgets = latest_budgets(loaded_by(raw.budget, run_ts)).alias("b")
 
-    a, c, g, m, b = (alias_columns(n) for n in "acgmb")
+    a, c, g, b = (alias_columns(n) for n in "acgb")
+    on_campaign = [a(k) == c(k) for k in CAMPAIGN_KEY]
+    on_adgroup = [a(k) == g(k) for k in ADGROUP_KEY]
     joined = (ads
-              .join(campaigns, (a("customerid") == c("customerid"))
-                    & (a("campaignid") == c("campaignid"))
-                    & (a("day") == c("day")) & (a("device") == c("device")))
-              .join(adgroups, (a("customerid") == g("customerid"))
-                    & (a("campaignid") == g("campaignid"))
-                    & (a("adgroupid") == g("adgroupid"))
-                    & (a("day") == g("day")) & (a("device") == g("device")))
-              .join(sums, (a("adid") == m("adid")) & (a("day") == m("day"))
-                    & (a("device") == m("device"))
-                    & (a(S.LOAD_TS) == m(S.LOAD_TS)))
+              .join(campaigns, on_campaign)
+              .where(a("customerid") == c("customerid"))
+              .join(adgroups, on_adgroup)
+              .where((a("customerid") == g("customerid"))
+                     & (a("campaignid") == g("campaignid")))
               .join(budgets, c("budgetid") == b("budgetid"), "left"))
     return joined
 
@@ -115,7 +135,11 @@ def alias_columns(alias: str):
 def performance_staging(raw: RawReports, start, finish, run_ts) -> DataFrame:
     """The run's 78-column staging rows (see the module docstring)."""
     joined = performance_joined(raw, start, finish, run_ts)
-    a, c, g, m, b = (alias_columns(n) for n in "acgmb")
+    a, c, g, b = (alias_columns(n) for n in "acgb")
+
+    def m(name: str):
+        return a(f"sum_{name}")
+
     run = ts_lit(run_ts)
     cost = micros_to_units(m("cost"))
     columns = [
@@ -196,3 +220,66 @@ def performance_staging(raw: RawReports, start, finish, run_ts) -> DataFrame:
     out = joined.select(*columns)
     assert out.columns == S.PERFORMANCE_COLUMNS
     return out
+
+
+def _others(table: str, *skip) -> list[str]:
+    drop = {S.LOAD_TS}
+    for item in skip:
+        drop.update([item] if isinstance(item, str) else item)
+    return [c for c in S.SCHEMAS[table].names if c not in drop]
+
+
+def performance_staging_sql(start, finish, run_ts, columns=S.PERFORMANCE_VIEW) -> str:
+    """Reference SQL of :func:`performance_staging` (DuckDB dialect) over the
+    raw tables, for the published columns."""
+    window = f"create_timestamp BETWEEN {sq.ts(start)} AND {sq.ts(finish)}"
+    ad_first = ["adgroupid", "customerid", "campaignid", "adnetworktype"]
+    cost = sq.units("m.cost")
+    exprs = {
+        "business_date": "a.day", "account_id": "a.customerid",
+        "account_name": "c.account", "currency": "c.currency",
+        "campaign_id": "a.campaignid", "campaign_name": "c.campaign",
+        "campaign_status": "c.campaignstate",
+        "campaign_type": "c.advertisingchannel",
+        "budget": sq.guarded_units("c.budget"),
+        "total_budget": "b.totalbudgetamount", "budget_name": "b.budgetname",
+        "ad_group_id": "a.adgroupid", "ad_group_name": "g.adgroup",
+        "ad_group_type": "g.adgrouptype",
+        "max_cpc_bid": sq.guarded_units("g.defaultmaxcpc"),
+        "max_cpm_bid": sq.guarded_units("g.maxcpm"),
+        "max_cpv_bid": sq.guarded_units("g.maxcpv"),
+        "ad_id": "a.adid", "ad_type": "a.adtype", "ad_status": "a.adstate",
+        "final_url": "a.finalurl",
+        "tracking_template": "coalesce(a.trackingtemplate, g.trackingtemplate, c.trackingtemplate)",
+        "device": "a.device", "cost": cost, "clicks": "m.clicks",
+        "impressions": "m.impressions", "views": "m.views",
+        "conversions": "CAST(m.conversions AS DECIMAL(28,2))",
+        "total_conv_value": "CAST(m.totalconvvalue AS DECIMAL(28,2))",
+        "atg_conversions": "0", "atg_order_val": "0",
+        "create_timestamp": sq.ts(run_ts), "snapshot_timestamp": sq.ts(run_ts),
+    }
+    exprs.update(sq.kpi_exprs(cost, "m.clicks", "m.impressions", "m.views",
+                              "m.conversions", "m.totalconvvalue"))
+    select = sq.select_list(exprs, columns)
+    return f"""
+WITH c AS ({sq.newest(S.CAMPAIGN, CAMPAIGN_KEY, _others(S.CAMPAIGN, CAMPAIGN_KEY), window)}),
+g AS ({sq.newest(S.ADGROUP, ADGROUP_KEY, _others(S.ADGROUP, ADGROUP_KEY), window)}),
+aw AS (SELECT * FROM {S.AD} WHERE {window}),
+a AS ({sq.newest("aw", AD_KEY, ad_first + _others(S.AD, AD_KEY, ad_first))}),
+m AS (SELECT create_timestamp, adid, day, device, sum(cost) AS cost,
+             sum(clicks) AS clicks, sum(impressions) AS impressions,
+             sum(views) AS views, sum(conversions) AS conversions,
+             sum(totalconvvalue) AS totalconvvalue
+      FROM aw GROUP BY create_timestamp, adid, day, device),
+b AS ({sq.newest(S.BUDGET, ["budgetid"], ["amount", "budgetname"] + _others(S.BUDGET, "budgetid", "amount", "budgetname"), f"create_timestamp <= {sq.ts(run_ts)}")})
+SELECT
+  {select}
+FROM a
+JOIN c ON a.customerid = c.customerid AND a.campaignid = c.campaignid
+      AND a.day = c.day AND a.device = c.device
+JOIN g ON a.customerid = g.customerid AND a.campaignid = g.campaignid
+      AND a.adgroupid = g.adgroupid AND a.day = g.day AND a.device = g.device
+JOIN m ON a.adid = m.adid AND a.day = m.day AND a.device = m.device
+      AND a.create_timestamp = m.create_timestamp
+LEFT JOIN b ON c.budgetid = b.budgetid
+"""

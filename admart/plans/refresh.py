@@ -23,7 +23,7 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
@@ -84,12 +84,13 @@ class FactRefresher:
         self.schema = stored_schema(raw, spec)
         self.store = FactStore(spark, root, self.schema)
         self._log: list[RunRecord] | None = None
+        self._dates: dict[dt.datetime, list] = {}
 
     # -- run log -------------------------------------------------------------
     @property
     def log(self) -> list[RunRecord]:
         if self._log is None:
-            order = {"staged": 0, "prepared": 1, "merged": 2}
+            order = {"staged": 0, "merged": 1}
             self._log = sorted(self.store.runs(),
                                key=lambda r: (r.run_ts, order[r.phase]))
         return self._log
@@ -104,61 +105,81 @@ class FactRefresher:
         return max(merged) if merged else None
 
     def pending(self) -> RunRecord | None:
-        """The last run's latest record if its merge did not complete."""
+        """The last run's record if its merge did not complete."""
         if not self.log or self.log[-1].phase == "merged":
             return None
         return self.log[-1]
 
+    def watermark(self) -> dt.datetime:
+        """The fact's high watermark.  Every merge records the watermark it
+        leaves, so the log answers without scanning the fact; a fact without
+        a log (written by other means) is scanned."""
+        merged = [r.watermark_after for r in self.log if r.phase == "merged"]
+        if merged:
+            return max(merged)
+        return self.store.watermark()
+
     # -- phases --------------------------------------------------------------
     def stage(self, run_ts) -> RunRecord:
+        """Replace staging with the rows loaded since the watermark.  The row
+        count and the business dates are observed while staging is written,
+        so they cost no extra pass."""
         run_ts = to_datetime(run_ts)
-        watermark = self.store.watermark()
+        watermark = self.watermark()
         staging = self.spec.build(self.raw, watermark, run_ts, run_ts)
-        self.store.write_staging(staging)
+        observation = Observation()
+        self.store.write_staging(staging.observe(
+            observation, F.count(F.lit(1)).alias("rows"),
+            F.collect_set("business_date").alias("dates")))
+        metrics = observation.get
+        self._dates[run_ts] = list(metrics["dates"])
         return self._record(RunRecord(run_ts, "staged",
+                                      staged_rows=int(metrics["rows"]),
                                       watermark_before=watermark))
 
+    def _staged_dates(self, run_ts: dt.datetime) -> list:
+        if run_ts not in self._dates:
+            rows = self.store.staging().select("business_date").distinct().collect()
+            self._dates[run_ts] = [r[0] for r in rows]
+        return self._dates[run_ts]
+
     def prepare(self, staged: RunRecord) -> RunRecord:
         """Compute the new contents of the staged dates from the fact as it is
         before this run and from the staging on disk."""
         run_ts = staged.run_ts
+        if not staged.staged_rows:
+            return staged
         staging = self.store.staging()
-        per_date = staging.groupBy("business_date").count().collect()
-        dates = [r["business_date"] for r in per_date]
-        staged_rows = sum(r["count"] for r in per_date)
-        if staged_rows == 0:
-            return self._record(replace(staged, phase="prepared", staged_rows=0,
-                                        updated_rows=0, inserted_rows=0))
+        dates = self._staged_dates(run_ts)
         fact = self.store.fact().where(F.col("business_date").isin(dates))
         merged = upsert(fact, staging, self.spec.key, S.RESTATED_COLUMNS,
                         run_ts, self.schema.names)
         self.store.write_merged(merged, run_ts)
-        updated = inserted = None
-        if self.count_merges:
-            updated, inserted = merge_counts(self.store.read_merged(run_ts),
-                                             run_ts)
-        return self._record(replace(staged, phase="prepared",
-                                    staged_rows=staged_rows,
-                                    updated_rows=updated,
-                                    inserted_rows=inserted))
-
-    def publish(self, prepared: RunRecord) -> RunRecord:
+        return staged
+
+    def publish(self, staged: RunRecord) -> RunRecord:
         """Overwrite the staged dates of the fact with the prepared rows."""
-        if prepared.staged_rows:
-            self.store.publish(self.store.read_merged(prepared.run_ts))
-            after = prepared.run_ts
+        updated = inserted = None
+        if staged.staged_rows:
+            merged = self.store.read_merged(staged.run_ts)
+            if self.count_merges:
+                updated, inserted = merge_counts(merged, staged.run_ts)
+            self.store.publish(merged)
+            after = staged.run_ts
         else:
-            after = prepared.watermark_before
-        return self._record(replace(prepared, phase="merged",
-                                    watermark_after=after))
+            updated = inserted = 0
+            after = staged.watermark_before
+        return self._record(replace(staged, phase="merged", updated_rows=updated,
+                                    inserted_rows=inserted, watermark_after=after))
 
     def resume(self) -> RunRecord | None:
-        """Finish a run whose merge did not complete, if there is one."""
+        """Finish a run whose merge did not complete, if there is one: publish
+        its prepared rows, or prepare them first if that did not finish."""
         pending = self.pending()
         if pending is None:
             return None
-        if pending.phase == "staged":
-            pending = self.prepare(pending)
+        if pending.staged_rows and not self.store.is_prepared(pending.run_ts):
+            self.prepare(pending)
         return self.publish(pending)
 
     # -- whole runs ----------------------------------------------------------
@@ -169,10 +190,10 @@ class FactRefresher:
         staged = self.stage(run_ts)
         if stop_after == "staged":
             raise RunInterrupted(f"stopped after staging {staged.run_ts}")
-        prepared = self.prepare(staged)
+        self.prepare(staged)
         if stop_after == "prepared":
             raise RunInterrupted(f"stopped before publishing {staged.run_ts}")
-        return self.publish(prepared)
+        return self.publish(staged)
 
     def run_schedule(self, run_times: Sequence = SCHEDULE) -> list[RunRecord]:
         """Run every scheduled time not yet merged, in order (restartable)."""
@@ -187,20 +208,23 @@ class FactRefresher:
 
     def backfill(self, run_ts=BACKFILL_RUN) -> RunRecord:
         """Rebuild from all raw history in one pass: stage everything loaded
-        by ``run_ts`` and overwrite the fact's dates with those rows."""
+        by ``run_ts`` and overwrite the fact's dates with those rows, all as
+        inserts (keys repeated in staging are all kept)."""
         run_ts = to_datetime(run_ts)
         self.resume()
         staging = self.spec.build(self.raw, FLOOR, run_ts, run_ts)
         self.store.write_staging(staging)
-        staged = self._record(RunRecord(run_ts, "staged", watermark_before=FLOOR))
         rows = self.store.staging().withColumn(
             "update_timestamp", F.lit(None).cast("timestamp_ntz"))
         self.store.write_merged(rows, run_ts)
         count = self.store.read_merged(run_ts).count()
-        prepared = self._record(replace(staged, phase="prepared",
-                                        staged_rows=count, updated_rows=0,
-                                        inserted_rows=count))
-        return self.publish(prepared)
+        staged = self._record(RunRecord(run_ts, "staged", staged_rows=count,
+                                        watermark_before=FLOOR))
+        if count:
+            self.store.publish(self.store.read_merged(run_ts))
+        return self._record(replace(staged, phase="merged", updated_rows=0,
+                                    inserted_rows=count,
+                                    watermark_after=run_ts if count else FLOOR))
 
     def fact(self) -> DataFrame:
         """The fact's published columns plus ``update_timestamp``."""

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart import schemas as S
+from admart.functions import sqltext as sq
 from admart.functions.kpis import kpi_columns
 from admart.functions.money import guarded_micros, micros_to_units
 from admart.functions.time import ts_lit
@@ -152,3 +153,59 @@ def search_staging(raw: RawReports, start, finish, run_ts) -> DataFrame:
     out = joined.select(*columns)
     assert out.columns == S.SEARCH_COLUMNS
     return out
+
+
+def _others(table: str, *skip) -> list[str]:
+    drop = {S.LOAD_TS}
+    for item in skip:
+        drop.update([item] if isinstance(item, str) else item)
+    return [c for c in S.SCHEMAS[table].names if c not in drop]
+
+
+def search_staging_sql(start, finish, run_ts, columns=S.SEARCH_VIEW) -> str:
+    """Reference SQL of :func:`search_staging` (DuckDB dialect) over the raw
+    tables, for the published columns."""
+    window = f"create_timestamp BETWEEN {sq.ts(start)} AND {sq.ts(finish)}"
+    cost = sq.units("s.cost")
+    dsa = f"'{DSA_DEFAULT}'"
+    exprs = {
+        "business_date": "coalesce(k.day, s.day)",
+        "account_id": "coalesce(k.customerid, s.customerid)",
+        "account_name": "coalesce(k.account, s.account)",
+        "campaign_id": "coalesce(k.campaignid, s.campaignid)",
+        "campaign_type": "'Search'",
+        "bidding_strategy_name": f"coalesce(k.bidstrategyname, {dsa})",
+        "bidding_strategy_type": f"coalesce(k.bidstrategytype, {dsa})",
+        "ad_group_id": "coalesce(k.adgroupid, s.adgroupid)",
+        "ad_group_type": "gl.adgrouptype",
+        "ad_id": "al.adid", "ad_status": "al.adstate", "device": "s.device",
+        "keyword_id": "coalesce(k.keywordid, s.keywordid)",
+        "keyword_name": f"coalesce(k.keyword, {dsa})",
+        "keyword_match_type": f"coalesce(k.matchtype, {dsa})",
+        "max_cpc_bid": sq.guarded_units("k.maxcpc"),
+        "quality_score": "k.qualityscore", "search_term": "s.searchterm",
+        "search_term_match_type": "s.matchtype",
+        "added_or_excluded": "s.addedexcluded", "cost": cost,
+        "clicks": "s.clicks", "impressions": "s.impressions", "views": "s.views",
+        "conversions": "s.conversions", "total_conv_value": "s.totalconvvalue",
+        "create_timestamp": sq.ts(run_ts), "snapshot_timestamp": sq.ts(run_ts),
+    }
+    exprs.update(sq.kpi_exprs(cost, "s.clicks", "s.impressions", "s.views",
+                              "s.conversions", "s.totalconvvalue"))
+    by_run = f"create_timestamp <= {sq.ts(run_ts)}"
+    return f"""
+WITH k AS ({sq.newest(S.KEYWORDS, KEYWORD_KEY, _others(S.KEYWORDS, KEYWORD_KEY), window)}),
+s AS ({sq.newest(S.SEARCH, SEARCH_TERM_KEY, SEARCH_TIE_BREAK + _others(S.SEARCH, SEARCH_TERM_KEY, SEARCH_TIE_BREAK), window)}),
+gl AS (SELECT DISTINCT {', '.join(ADGROUP_LOOKUP)} FROM {S.ADGROUP}
+       WHERE create_timestamp = (SELECT max(create_timestamp) FROM {S.ADGROUP} WHERE {by_run})),
+al AS (SELECT DISTINCT {', '.join(AD_LOOKUP)} FROM {S.AD}
+       WHERE create_timestamp = (SELECT max(create_timestamp) FROM {S.AD} WHERE {by_run}))
+SELECT
+  {sq.select_list(exprs, columns)}
+FROM k RIGHT JOIN s ON k.customerid = s.customerid AND k.adgroupid = s.adgroupid
+      AND k.keywordid = s.keywordid AND k.day = s.day AND k.device = s.device
+LEFT JOIN gl ON s.customerid = gl.customerid AND s.campaignid = gl.campaignid
+      AND s.adgroupid = gl.adgroupid
+LEFT JOIN al ON s.customerid = al.customerid AND s.campaignid = al.campaignid
+      AND s.adgroupid = al.adgroupid AND s.adid = al.adid
+"""

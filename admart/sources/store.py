@@ -8,10 +8,11 @@ Layout below ``root``::
     merged/     per run, the complete new contents of the touched dates
     runs/       append-only log: one row per run and phase
 
-A run passes the phases ``staged`` -> ``prepared`` -> ``merged``.  The
-prepared output is computed only from the fact as it was before the run and
-from staging, and it is published by a plain partition overwrite, so a run
-stopped in any phase can be finished later with exactly the same result.
+A run is logged when its staging is written (``staged``) and when its merge
+is published (``merged``).  In between, the merge output is prepared in
+``merged/`` from the fact as it was before the run and from staging, then
+published by a plain partition overwrite; so a run stopped at any point can
+be finished later with exactly the same result.
 """
 
 from __future__ import annotations
@@ -121,6 +122,20 @@ class FactStore:
          .partitionBy("business_date")
          .parquet(self.fact_path))
 
+    def is_prepared(self, run_ts: dt.datetime) -> bool:
+        """Whether the merge output of a run was completely written (the
+        writer's commit leaves a success marker)."""
+        return self._read_marker(f"{self.merged_path(run_ts)}/_SUCCESS")
+
+    def _read_marker(self, path: str) -> bool:
+        try:
+            self.spark.read.text(path)
+            return True
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+                return False
+            raise
+
     def log(self, record: RunRecord) -> None:
         row = self.spark.createDataFrame([tuple(record.__dict__.values())],
                                          RUN_LOG_SCHEMA)

@@ -21,16 +21,20 @@ class RawReports:
         self.spark = spark
         self.root = root.rstrip("/")
         self.paths = dict(paths or {})
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return self.paths.get(name, f"{self.root}/{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
-        schema = S.SCHEMAS[name]
-        # A table partitioned by load date also exposes the partition column;
-        # the fixed schema's columns are returned, in order.
-        return self.spark.read.schema(schema).parquet(self.path(name)).select(
-            *schema.names)
+        """The table as a (lazy) DataFrame; resolved once per reader."""
+        if name not in self._tables:
+            schema = S.SCHEMAS[name]
+            # A table partitioned by load date also exposes the partition
+            # column; the fixed schema's columns are returned, in order.
+            self._tables[name] = self.spark.read.schema(schema).parquet(
+                self.path(name)).select(*schema.names)
+        return self._tables[name]
 
     def with_table(self, name: str, path: str) -> "RawReports":
         """A copy that reads ``name`` from another path."""
