@@ -72,3 +72,26 @@ def newest(table: str, key: Sequence[str], order: Sequence[str],
     return (f"SELECT {columns} FROM (SELECT *, row_number() OVER ("
             f"PARTITION BY {', '.join(key)} ORDER BY create_timestamp DESC{tie}"
             f") AS rn_ FROM {table} WHERE {where}) WHERE rn_ = 1")
+
+
+def registered_ids() -> str:
+    """Distinct registered account ids from the registry (as a subquery):
+    trimmed, dashes removed, exactly ten digits, read as BIGINT."""
+    cleaned = ("replace(regexp_replace(account_id, '^\\s+|\\s+$', '', 'g'), "
+               "'-', '')")
+    return (f"SELECT DISTINCT CAST({cleaned} AS BIGINT) AS account_id "
+            f"FROM ad_accounts WHERE regexp_full_match({cleaned}, '[0-9]{{10}}')")
+
+
+def cleaned_id(column: str = "account_id") -> str:
+    """A registry id cleaned to BIGINT, or NULL."""
+    cleaned = (f"replace(regexp_replace({column}, '^\\s+|\\s+$', '', 'g'), "
+               f"'-', '')")
+    return (f"CASE WHEN regexp_full_match({cleaned}, '[0-9]{{10}}') "
+            f"THEN CAST({cleaned} AS BIGINT) END")
+
+
+def normalized_term(column: str) -> str:
+    """NFC, lower-cased, trimmed, inner white space collapsed."""
+    return (f"regexp_replace(regexp_replace(lower(nfc_normalize({column})), "
+            f"'^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g')")

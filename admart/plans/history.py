@@ -43,3 +43,45 @@ def campaign_change_history_report(campaign: DataFrame) -> DataFrame:
 
 def campaign_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaign_change_history_report(RawReports(spark, data_dir).campaign)
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables ------------------------
+
+AD_STATUS_HISTORY_SQL = f"""
+WITH st AS (SELECT adid, create_timestamp, min(adstate) AS ad_status
+            FROM {S.AD} GROUP BY adid, create_timestamp HAVING min(adstate) IS NOT NULL),
+     ch AS (SELECT *, CASE WHEN lag(ad_status) OVER w IS NULL
+                            OR lag(ad_status) OVER w <> ad_status THEN 1 ELSE 0 END AS new_
+            FROM st WINDOW w AS (PARTITION BY adid ORDER BY create_timestamp)),
+     rn AS (SELECT *, sum(new_) OVER (PARTITION BY adid ORDER BY create_timestamp) AS run_
+            FROM ch),
+     iv AS (SELECT adid, run_, ad_status, min(create_timestamp) AS valid_from
+            FROM rn GROUP BY adid, run_, ad_status)
+SELECT adid AS ad_id, ad_status, valid_from,
+       lead(valid_from) OVER (PARTITION BY adid ORDER BY valid_from) AS valid_to
+FROM iv
+"""
+
+CAMPAIGN_CHANGE_HISTORY_SQL = f"""
+WITH st AS (SELECT campaignid, create_timestamp, campaignstate, bidstrategytype, budget
+            FROM (SELECT *, row_number() OVER (
+                    PARTITION BY campaignid, create_timestamp
+                    ORDER BY day DESC, device, campaignstate NULLS FIRST,
+                             bidstrategytype NULLS FIRST, budget NULLS FIRST) AS rn_
+                  FROM {S.CAMPAIGN}) WHERE rn_ = 1),
+     ch AS (SELECT *, CASE WHEN row_number() OVER w = 1
+                            OR lag(campaignstate) OVER w IS DISTINCT FROM campaignstate
+                            OR lag(bidstrategytype) OVER w IS DISTINCT FROM bidstrategytype
+                            OR lag(budget) OVER w IS DISTINCT FROM budget
+                       THEN 1 ELSE 0 END AS new_
+            FROM st WINDOW w AS (PARTITION BY campaignid ORDER BY create_timestamp)),
+     rn AS (SELECT *, sum(new_) OVER (PARTITION BY campaignid ORDER BY create_timestamp)
+                      AS run_ FROM ch),
+     iv AS (SELECT campaignid, run_, campaignstate, bidstrategytype, budget,
+                   min(create_timestamp) AS valid_from
+            FROM rn GROUP BY ALL)
+SELECT campaignid AS campaign_id, campaignstate AS campaign_status,
+       bidstrategytype AS bidding_strategy_type, budget, valid_from,
+       lead(valid_from) OVER (PARTITION BY campaignid ORDER BY valid_from) AS valid_to
+FROM iv
+"""

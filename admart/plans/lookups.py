@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart import schemas as S
+from admart.functions import sqltext as sq
 from admart.functions.kpis import kpi_columns
 from admart.functions.money import guarded_micros, micros_to_units
 from admart.functions.time import FLOOR
@@ -241,3 +242,130 @@ def keyword_search_match(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(k("bidstrategyname"), dsa).alias("bidding_strategy_name"),
         k("qualityscore").alias("quality_score"),
         k("keywordid").isNotNull().alias("has_keyword"))
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables ------------------------
+
+def _others(table: str, skip) -> list[str]:
+    return [c for c in S.SCHEMAS[table].names if c not in set(skip) | {S.LOAD_TS}]
+
+
+def _latest_sql(table: str, key: list[str], columns: list[str],
+                start=FLOOR, finish=FINISH) -> str:
+    first = [c for c in columns if c not in key and c != S.LOAD_TS]
+    window = f"create_timestamp BETWEEN {sq.ts(start)} AND {sq.ts(finish)}"
+    return sq.newest(table, key, first + _others(table, key + first), window,
+                     ", ".join(columns))
+
+
+LATEST_CAMPAIGN_ROWS_SQL = _latest_sql(S.CAMPAIGN, perf.CAMPAIGN_KEY, CAMPAIGN_ROW)
+LATEST_ADGROUP_ROWS_SQL = _latest_sql(S.ADGROUP, perf.ADGROUP_KEY, ADGROUP_ROW)
+LATEST_AD_ROWS_SQL = _latest_sql(S.AD, perf.AD_KEY, AD_ROW)
+LATEST_KEYWORD_ROWS_SQL = _latest_sql(S.KEYWORDS, srch.KEYWORD_KEY, KEYWORD_ROW)
+LATEST_SEARCH_TERM_ROWS_SQL = _latest_sql(S.SEARCH, srch.SEARCH_TERM_KEY,
+                                          SEARCH_TERM_ROW)
+
+LATEST_BUDGET_ROWS_SQL = f"""
+SELECT budgetid, customerid, create_timestamp, budgetname, amount,
+       {sq.units("amount")} AS amount_units, totalbudgetamount
+FROM ({sq.newest(S.BUDGET, ["budgetid"],
+                 ["amount", "budgetname", "customerid", "totalbudgetamount"],
+                 f"create_timestamp <= {sq.ts(FINISH)}")})
+"""
+
+NEWEST_LOAD_ROWS_SQL = f"""
+SELECT day, customerid, campaignid, adgroupid, device, adgrouptype, create_timestamp
+FROM {S.ADGROUP}
+WHERE create_timestamp = (SELECT max(create_timestamp) FROM {S.ADGROUP})
+"""
+
+INCREMENTAL_LOAD_WINDOW_SQL = f"""
+SELECT day, customerid, adgroupid, adid, device, adnetworktype, cost, clicks,
+       conversions, create_timestamp
+FROM {S.AD}
+WHERE create_timestamp BETWEEN TIMESTAMP '2026-02-10 12:00:00'
+                           AND TIMESTAMP '2026-02-20 12:00:00'
+"""
+
+AD_BATCH_METRIC_SUMS_SQL = f"""
+SELECT create_timestamp, adid, day, device, sum(cost) AS cost,
+       sum(clicks) AS clicks, sum(impressions) AS impressions,
+       sum(views) AS views, sum(conversions) AS conversions,
+       sum(totalconvvalue) AS totalconvvalue
+FROM {S.AD}
+GROUP BY create_timestamp, adid, day, device
+"""
+
+ADGROUP_TYPE_LOOKUP_SQL = f"""
+SELECT DISTINCT customerid, campaignid, adgroupid, adgrouptype
+FROM {S.ADGROUP}
+WHERE create_timestamp = (SELECT max(create_timestamp) FROM {S.ADGROUP})
+"""
+
+AD_ATTRIBUTE_LOOKUP_SQL = f"""
+SELECT DISTINCT customerid, campaignid, adgroupid, adid, adtype, adstate,
+       approvalstatus, autoappliedadsuggestion, businessname
+FROM {S.AD}
+WHERE create_timestamp = (SELECT max(create_timestamp) FROM {S.AD})
+"""
+
+BID_MICROS_TO_UNITS_SQL = f"""
+SELECT adgroupid, day, device, create_timestamp, defaultmaxcpc,
+       {sq.guarded_units("defaultmaxcpc")} AS max_cpc_bid,
+       {sq.guarded_units("maxcpm")} AS max_cpm_bid,
+       {sq.guarded_units("maxcpv")} AS max_cpv_bid
+FROM {S.ADGROUP}
+"""
+
+_NEWEST_SUMS = f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY adid, day, device
+                               ORDER BY create_timestamp DESC) AS rn_
+  FROM ({AD_BATCH_METRIC_SUMS_SQL})) WHERE rn_ = 1
+"""
+
+AD_DAILY_KPIS_SQL = f"""
+SELECT adid AS ad_id, day AS business_date, device,
+       {sq.units("cost")} AS cost, clicks, impressions, views, conversions,
+       totalconvvalue AS total_conv_value,
+       {sq.select_list(sq.kpi_exprs(sq.units("cost"), "clicks", "impressions",
+                                    "views", "conversions", "totalconvvalue"),
+                       S.KPI_COLUMNS)}
+FROM ({_NEWEST_SUMS})
+"""
+
+CAMPAIGN_BUDGET_LOOKUP_SQL = f"""
+WITH c AS (SELECT campaignid, budgetid FROM (
+             SELECT *, row_number() OVER (PARTITION BY campaignid ORDER BY
+               create_timestamp DESC, day DESC, budgetid ASC NULLS FIRST) AS rn_
+             FROM {S.CAMPAIGN}) WHERE rn_ = 1),
+     b AS ({sq.newest(S.BUDGET, ["budgetid"],
+                      ["amount", "budgetname", "totalbudgetamount"])})
+SELECT c.campaignid AS campaign_id, c.budgetid AS budget_id,
+       b.budgetname AS budget_name, {sq.units("b.amount")} AS amount_units,
+       b.totalbudgetamount AS total_budget, b.budgetid IS NOT NULL AS has_budget
+FROM c LEFT JOIN b ON c.budgetid = b.budgetid
+"""
+
+# Newest keyword and search-term rows with all their columns.
+KEYWORD_ROWS_SQL = _latest_sql(S.KEYWORDS, srch.KEYWORD_KEY, KEYWORD_ROW).replace(
+    ", ".join(KEYWORD_ROW), "* EXCLUDE (rn_)", 1)
+SEARCH_TERM_ROWS_SQL = _latest_sql(S.SEARCH, srch.SEARCH_TERM_KEY,
+                                   SEARCH_TERM_ROW).replace(
+    ", ".join(SEARCH_TERM_ROW), "* EXCLUDE (rn_)", 1)
+
+KEYWORD_SEARCH_MATCH_SQL = f"""
+WITH k AS ({KEYWORD_ROWS_SQL}),
+     s AS ({LATEST_SEARCH_TERM_ROWS_SQL})
+SELECT coalesce(k.adgroupid, s.adgroupid) AS ad_group_id, s.adid AS ad_id,
+       coalesce(k.keywordid, s.keywordid) AS keyword_id,
+       s.searchterm AS search_term, coalesce(k.day, s.day) AS business_date,
+       s.device, s.matchtype AS search_term_match_type,
+       coalesce(k.keyword, 'DSA Campaign') AS keyword_name,
+       coalesce(k.keywordstate, 'DSA Campaign') AS keyword_status,
+       coalesce(k.matchtype, 'DSA Campaign') AS keyword_match_type,
+       coalesce(k.bidstrategyname, 'DSA Campaign') AS bidding_strategy_name,
+       k.qualityscore AS quality_score, k.keywordid IS NOT NULL AS has_keyword
+FROM k RIGHT JOIN s ON k.customerid = s.customerid AND k.adgroupid = s.adgroupid
+      AND k.keywordid = s.keywordid AND k.day = s.day AND k.device = s.device
+"""

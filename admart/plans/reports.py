@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from admart import schemas as S
+from admart.functions import sqltext as sq
 from admart.functions.kpis import kpi_columns, ratio
 from admart.functions.money import micros_to_units
 from admart.functions.text import normalize_term
 from admart.functions.time import FLOOR
 from admart.plans import lookups
-from admart.plans.performance import AD_KEY, performance_staging
+from admart.plans.performance import (AD_KEY, performance_staging,
+                                     performance_staging_sql)
 from admart.plans.refresh import BACKFILL_RUN
-from admart.plans.search import DSA_DEFAULT, search_staging
+from admart.plans.search import DSA_DEFAULT, search_staging, search_staging_sql
 from admart.sources.tables import RawReports
 
 COST = S.MONEY
@@ -259,3 +261,138 @@ def spend_by_label_report(ad: DataFrame) -> DataFrame:
 def spend_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_by_label_report(RawReports(spark, data_dir).ad)
 
+
+
+# -- reference SQL (DuckDB dialect) over the raw tables ------------------------
+
+_FACT = performance_staging_sql(FLOOR, BACKFILL_RUN, BACKFILL_RUN)
+_SEARCH_FACT = search_staging_sql(FLOOR, BACKFILL_RUN, BACKFILL_RUN)
+
+ACCOUNT_DAILY_SPEND_SQL = f"""
+WITH a AS (
+  SELECT account_id, business_date, min(account_name) AS account_name,
+         CAST(sum(cost) AS DECIMAL(24,6)) AS cost, sum(clicks) AS clicks,
+         sum(impressions) AS impressions,
+         CAST(sum(conversions) AS DECIMAL(28,2)) AS conversions,
+         CAST(sum(total_conv_value) AS DECIMAL(28,2)) AS total_conv_value
+  FROM ({_FACT}) GROUP BY account_id, business_date)
+SELECT *, {sq.ratio("clicks * 100", "impressions")} AS ctr,
+       CAST({sq.ratio("total_conv_value", "cost")} - 1 AS DECIMAL(24,6)) AS roi
+FROM a
+"""
+
+CAMPAIGN_DAILY_KPIS_SQL = f"""
+WITH a AS (
+  SELECT campaign_id, business_date, device,
+         CAST(sum(cost) AS DECIMAL(24,6)) AS cost, sum(clicks) AS clicks,
+         sum(impressions) AS impressions, sum(views) AS views,
+         CAST(sum(conversions) AS DECIMAL(28,2)) AS conversions,
+         CAST(sum(total_conv_value) AS DECIMAL(28,2)) AS total_conv_value
+  FROM ({_FACT}) GROUP BY campaign_id, business_date, device)
+SELECT *, {sq.select_list(sq.kpi_exprs("cost", "clicks", "impressions", "views",
+                                       "conversions", "total_conv_value"),
+                          S.KPI_COLUMNS)}
+FROM a
+"""
+
+DEVICE_SPEND_SHARE_SQL = f"""
+WITH a AS (SELECT account_id, device, CAST(sum(cost) AS DECIMAL(24,6)) AS cost
+           FROM ({_FACT}) GROUP BY account_id, device),
+     t AS (SELECT *, sum(cost) OVER (PARTITION BY account_id) AS total FROM a)
+SELECT account_id, device, cost, {sq.ratio("cost", "total")} AS share FROM t
+"""
+
+BUDGET_UTILIZATION_SQL = f"""
+WITH a AS (SELECT campaign_id, business_date,
+                  CAST(sum(cost) AS DECIMAL(24,6)) AS spend,
+                  max(budget) AS daily_budget
+           FROM ({_FACT}) GROUP BY campaign_id, business_date)
+SELECT *, {sq.ratio("spend", "daily_budget")} AS utilization,
+       {sq.ratio("spend", "daily_budget")} > 1 AS over_budget
+FROM a
+"""
+
+TOP_CAMPAIGNS_BY_ROI_SQL = f"""
+WITH a AS (SELECT account_id, campaign_id, CAST(sum(cost) AS DECIMAL(24,6)) AS cost,
+                  CAST(sum(total_conv_value) AS DECIMAL(28,2)) AS value
+           FROM ({_FACT}) GROUP BY account_id, campaign_id HAVING sum(cost) > 0),
+     r AS (SELECT *, CAST({sq.ratio("value", "cost")} - 1 AS DECIMAL(24,6)) AS roi FROM a),
+     k AS (SELECT *, row_number() OVER (PARTITION BY account_id
+                                        ORDER BY roi DESC, campaign_id) AS rank
+           FROM r)
+SELECT account_id, CAST(rank AS INTEGER) AS rank, campaign_id, cost, roi
+FROM k WHERE rank <= 3
+"""
+
+SEARCH_TERM_TOTALS_SQL = f"""
+SELECT account_id, {sq.normalized_term("search_term")} AS term,
+       sum(clicks) AS clicks, sum(impressions) AS impressions,
+       CAST(sum(cost) AS DECIMAL(24,6)) AS cost,
+       CAST(sum(conversions) AS DECIMAL(28,2)) AS conversions,
+       count(DISTINCT search_term) AS variants
+FROM ({_SEARCH_FACT}) WHERE search_term IS NOT NULL
+GROUP BY account_id, term
+"""
+
+DSA_SEARCH_TERMS_SQL = f"""
+SELECT account_id, campaign_id, count(DISTINCT search_term) AS terms,
+       count(*) AS rows, sum(clicks) AS clicks,
+       CAST(sum(cost) AS DECIMAL(24,6)) AS cost,
+       CAST(sum(conversions) AS DECIMAL(28,2)) AS conversions
+FROM ({_SEARCH_FACT}) WHERE keyword_name = 'DSA Campaign'
+GROUP BY account_id, campaign_id
+"""
+
+NEGATIVE_KEYWORD_CANDIDATES_SQL = f"""
+SELECT ad_group_id, search_term, sum(clicks) AS clicks,
+       CAST(sum(cost) AS DECIMAL(24,6)) AS cost
+FROM ({_SEARCH_FACT})
+GROUP BY ad_group_id, search_term
+HAVING sum(clicks) >= 5 AND sum(coalesce(conversions, 0)) = 0
+   AND count(*) FILTER (WHERE added_or_excluded IN ('Excluded', 'Both')) = 0
+"""
+
+KEYWORD_QUALITY_SCORES_SQL = f"""
+WITH a AS (
+  SELECT customerid AS account_id,
+         count(DISTINCT keywordid) FILTER (WHERE qualityscore IS NOT NULL) AS keywords,
+         sum(qualityscore * impressions) FILTER (WHERE qualityscore IS NOT NULL) AS w,
+         sum(impressions) FILTER (WHERE qualityscore IS NOT NULL) AS i,
+         count(*) FILTER (WHERE qualityscore IS NULL) AS unscored_rows
+  FROM ({lookups.KEYWORD_ROWS_SQL}) WHERE NOT isnegative GROUP BY customerid)
+SELECT account_id, keywords, {sq.ratio("w", "i")} AS avg_quality_score, unscored_rows
+FROM a
+"""
+
+_NEWEST_AD_ROWS = f"""
+SELECT * FROM (SELECT *, max(create_timestamp) OVER (PARTITION BY adid, day, device)
+                         AS newest_ FROM {S.AD}) WHERE create_timestamp = newest_
+"""
+
+SEARCH_VS_AD_SPEND_GAP_SQL = f"""
+WITH a AS (SELECT customerid, day, sum(cost) AS ad_micros FROM ({_NEWEST_AD_ROWS})
+           GROUP BY customerid, day),
+     s AS (SELECT customerid, day, sum(cost) AS search_micros
+           FROM ({lookups.SEARCH_TERM_ROWS_SQL}) GROUP BY customerid, day),
+     j AS (SELECT coalesce(a.customerid, s.customerid) AS account_id,
+                  coalesce(a.day, s.day) AS business_date,
+                  {sq.units("coalesce(ad_micros, 0)")} AS ad_cost,
+                  {sq.units("coalesce(search_micros, 0)")} AS search_cost
+           FROM a FULL JOIN s ON a.customerid = s.customerid AND a.day = s.day)
+SELECT *, CAST(ad_cost - search_cost AS DECIMAL(24,6)) AS gap FROM j
+"""
+
+SPEND_BY_LABEL_SQL = f"""
+WITH k AS (SELECT adid, day, device, min(customerid) AS customerid,
+                  sum(cost) AS cost, sum(conversions) AS conversions,
+                  min(labels) AS labels
+           FROM ({_NEWEST_AD_ROWS}) GROUP BY adid, day, device),
+     l AS (SELECT *, unnest(list_distinct(
+                   CASE WHEN json_valid(labels) AND json_type(labels) = 'ARRAY'
+                        THEN from_json(labels, '["VARCHAR"]') END)) AS label
+           FROM k)
+SELECT customerid AS account_id, label, count(DISTINCT adid) AS ads,
+       {sq.units("sum(cost)")} AS cost,
+       CAST(sum(conversions) AS DECIMAL(28,2)) AS conversions
+FROM l WHERE label IS NOT NULL GROUP BY customerid, label
+"""
