@@ -31,11 +31,24 @@ def loaded_by(df: DataFrame, as_of, ts: str = LOAD_TS) -> DataFrame:
     return df.where(F.col(ts) <= ts_lit(as_of))
 
 
-def _order(columns: Sequence[str | Column]) -> list[Column]:
-    out = []
-    for c in columns:
-        out.append(F.col(c).asc_nulls_first() if isinstance(c, str) else c)
-    return out
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def newest_first(keys: Sequence[str], tie_break: Sequence[str | Column] = (),
+                 ts: str = LOAD_TS) -> Column:
+    """``row_number()`` per key, newest load first, ties by ``tie_break``
+    ascending with nulls first (names; a Column orders as given)."""
+    if all(isinstance(c, str) for c in tie_break):
+        # One expression for the whole window: cheap to build for wide rows.
+        order = ", ".join([f"{_quote(ts)} DESC"]
+                          + [f"{_quote(c)} ASC NULLS FIRST" for c in tie_break])
+        return F.expr(f"row_number() OVER (PARTITION BY "
+                      f"{', '.join(_quote(k) for k in keys)} ORDER BY {order})")
+    order = [F.col(c).asc_nulls_first() if isinstance(c, str) else c
+             for c in tie_break]
+    window = Window.partitionBy(*keys).orderBy(F.col(ts).desc(), *order)
+    return F.row_number().over(window)
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str],
@@ -48,9 +61,7 @@ def latest_rows(df: DataFrame, keys: Sequence[str],
     plans ``row_number() = 1`` as a window group limit that also runs before
     the shuffle, so only each map task's best row per key is shuffled.
     """
-    window = Window.partitionBy(*keys).orderBy(F.col(ts).desc(),
-                                               *_order(tie_break))
-    return (df.withColumn("_rank", F.row_number().over(window))
+    return (df.withColumn("_rank", newest_first(keys, tie_break, ts))
             .where(F.col("_rank") == 1)
             .drop("_rank"))
 

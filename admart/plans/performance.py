@@ -31,7 +31,7 @@ from admart.functions.kpis import kpi_columns
 from admart.functions.money import guarded_micros, micros_to_units
 from admart.functions.time import ts_lit
 from admart.operators.incremental import (latest_rows, load_window, loaded_by,
-                                          other_columns)
+                                          newest_first, other_columns)
 from admart.sources.tables import RawReports
 
 MEASURES = ["cost", "clicks", "impressions", "views", "conversions",
@@ -91,11 +91,9 @@ def latest_ads_with_sums(ad: DataFrame) -> DataFrame:
     row of the load, so no row is dropped before the shuffle.
     """
     load = Window.partitionBy(*AD_KEY, S.LOAD_TS)
-    newest = Window.partitionBy(*AD_KEY).orderBy(
-        F.col(S.LOAD_TS).desc(), *[F.col(c).asc_nulls_first() for c in ad_tie_break(ad)])
     return (ad.repartition(*AD_KEY)
             .select("*", *[F.sum(m).over(load).alias(f"sum_{m}") for m in MEASURES])
-            .withColumn("_rank", F.row_number().over(newest))
+            .withColumn("_rank", newest_first(AD_KEY, ad_tie_break(ad)))
             .where(F.col("_rank") == 1).drop("_rank"))
 
 

@@ -62,12 +62,19 @@ class RunInterrupted(RuntimeError):
     """Raised by :meth:`FactRefresher.run` when asked to stop after a phase."""
 
 
+_SCHEMAS: dict[str, StructType] = {}
+
+
 def stored_schema(raw: RawReports, spec: FactSpec) -> StructType:
     """The fact's stored schema: staging columns plus ``update_timestamp``.
-    Derived by analysing (not running) the staging plan."""
-    staging = spec.build(raw, FLOOR, FLOOR, FLOOR).schema
-    return StructType(list(staging.fields)
-                      + [StructField("update_timestamp", TimestampNTZType())])
+    Derived once per process by analysing (not running) the staging plan;
+    the raw tables have fixed schemas, so it is the same for every folder."""
+    if spec.name not in _SCHEMAS:
+        staging = spec.build(raw, FLOOR, FLOOR, FLOOR).schema
+        _SCHEMAS[spec.name] = StructType(
+            list(staging.fields)
+            + [StructField("update_timestamp", TimestampNTZType())])
+    return _SCHEMAS[spec.name]
 
 
 class FactRefresher:
