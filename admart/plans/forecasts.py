@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from admart import schemas as S
@@ -134,14 +134,21 @@ PRIOR_GRID = (1.0, 3.0, 10.0, 30.0, 100.0, 300.0, 1000.0, 3000.0, 10000.0)
 VALIDATION_SHARE = 0.25
 
 
+def with_account_rate(terms: DataFrame, conversions: str, clicks: str,
+                      name: str) -> DataFrame:
+    """``terms`` with its account's conversions per click.  The rate is a
+    grouped (map-side combined) sum joined back, so an account with very many
+    terms is never gathered in one task."""
+    rates = terms.groupBy("customerid").agg(
+        (F.sum(conversions) / F.greatest(F.sum(clicks), F.lit(1))).alias(name))
+    return terms.join(rates, "customerid")
+
+
 def select_prior_clicks(terms: DataFrame, grid=PRIOR_GRID) -> float:
     """The prior strength whose smoothed training rates best predict the
     validation days' conversions (squared error, click-weighted), computed
     for every candidate in one aggregate pass."""
-    account = Window.partitionBy("customerid")
-    p = (F.sum("train_conversions").over(account)
-         / F.greatest(F.sum("train_clicks").over(account), F.lit(1)))
-    scored = terms.withColumn("p", p)
+    scored = with_account_rate(terms, "train_conversions", "train_clicks", "p")
     errors = []
     for i, m in enumerate(grid):
         rate = (F.col("train_conversions") + F.lit(m) * F.col("p")) / (
@@ -202,12 +209,9 @@ def term_conversion_rates(search: DataFrame, keywords: DataFrame | None = None,
              .agg(*[F.sum(c).alias(c) for c in measures]))
     if prior_clicks is None:
         prior_clicks = select_prior_clicks(terms)
-    account = Window.partitionBy("customerid")
-    account_rate = (F.sum("conversions").over(account)
-                    / F.greatest(F.sum("clicks").over(account), F.lit(1)))
     rate = ((F.col("conversions") + F.lit(prior_clicks) * F.col("account_rate"))
             / (F.col("clicks") + F.lit(prior_clicks)))
-    return (terms.withColumn("account_rate", account_rate)
+    return (with_account_rate(terms, "conversions", "clicks", "account_rate")
             .withColumn("conversion_rate", rate)
             .select(F.col("customerid").alias("account_id"), "term", "clicks",
                     "conversions", "account_rate", "conversion_rate",
