@@ -58,6 +58,23 @@ PERFORMANCE = FactSpec("performance", performance_staging,
 SEARCH = FactSpec("search", search_staging, S.SEARCH_KEY, S.SEARCH_VIEW)
 
 
+def run_windows(raw: RawReports, spec: FactSpec, run_times: Sequence,
+                start=FLOOR) -> list[tuple[dt.datetime, dt.datetime, int]]:
+    """The load window ``(start, run_ts, staged_rows)`` of each scheduled run
+    of a refresh starting from watermark ``start``, without writing a fact.
+
+    The watermark moves to a run's time exactly when that run stages rows,
+    so counting each run's staging rows reproduces the cycle's windows (one
+    aggregate per run instead of a full merge)."""
+    windows, watermark = [], to_datetime(start)
+    for run_ts in sorted(to_datetime(t) for t in run_times):
+        staged = spec.build(raw, watermark, run_ts, run_ts).count()
+        windows.append((watermark, run_ts, staged))
+        if staged:
+            watermark = run_ts
+    return windows
+
+
 class RunInterrupted(RuntimeError):
     """Raised by :meth:`FactRefresher.run` when asked to stop after a phase."""
 
