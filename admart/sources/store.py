@@ -115,8 +115,12 @@ class FactStore:
             self.merged_path(run_ts))
 
     def publish(self, df: DataFrame) -> None:
-        """Overwrite exactly the business dates present in ``df``."""
-        (df.select(*self.schema.names).write
+        """Overwrite exactly the business dates present in ``df``.
+
+        The rows are rebalanced by date first: adaptive execution splits a
+        large date over several tasks and packs small ones together, so each
+        date gets a few well-sized files instead of one per task."""
+        (df.select(*self.schema.names).hint("rebalance", "business_date").write
          .mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("business_date")
