@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from admart.functions.time import ts_lit
+from admart.functions.time import to_datetime, ts_lit
 from admart.schemas import LOAD_TS
 
 
@@ -74,16 +74,28 @@ def other_columns(df: DataFrame, *exclude: str | Sequence[str]) -> list[str]:
     return [c for c in df.columns if c not in skip]
 
 
+# Loads arrive every few days, so the newest load by a time is first looked
+# for this far back; only when that finds nothing is all history read.
+RECENT_LOADS = dt.timedelta(days=31)
+
+
 def newest_load_time(df: DataFrame, as_of=None,
                      ts: str = LOAD_TS) -> dt.datetime | None:
     """Greatest load time of the table (at or before ``as_of``).
 
-    One value returns to the driver; it is then used as a literal so the
-    filter of :func:`newest_load` reaches the scan.
+    With ``as_of``, the recent window is searched first: its bounds are
+    pushed into the scan, so a table partitioned by load date reads only its
+    last partitions.  One value returns to the driver; it is then used as a
+    literal so the filter of :func:`newest_load` reaches the scan.
     """
-    if as_of is not None:
-        df = loaded_by(df, as_of, ts)
-    return df.agg(F.max(ts)).first()[0]
+    if as_of is None:
+        return df.agg(F.max(ts)).first()[0]
+    as_of = to_datetime(as_of)
+    recent = load_window(df, as_of - RECENT_LOADS, as_of, ts)
+    newest = recent.agg(F.max(ts)).first()[0]
+    if newest is None:
+        newest = loaded_by(df, as_of, ts).agg(F.max(ts)).first()[0]
+    return newest
 
 
 def newest_load(df: DataFrame, as_of=None, ts: str = LOAD_TS) -> DataFrame:
