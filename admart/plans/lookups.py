@@ -347,6 +347,10 @@ SELECT c.campaignid AS campaign_id, c.budgetid AS budget_id,
 FROM c LEFT JOIN b ON c.budgetid = b.budgetid
 """
 
+EFFECTIVE_TRACKING_TEMPLATE_SQL = perf.performance_staging_sql(
+    FLOOR, FINISH, FINISH,
+    ["ad_id", "business_date", "device", "tracking_template", "level"])
+
 # Newest keyword and search-term rows with all their columns.
 KEYWORD_ROWS_SQL = _latest_sql(S.KEYWORDS, srch.KEYWORD_KEY, KEYWORD_ROW).replace(
     ", ".join(KEYWORD_ROW), "* EXCLUDE (rn_)", 1)

@@ -249,6 +249,9 @@ def performance_staging_sql(start, finish, run_ts, columns=S.PERFORMANCE_VIEW) -
         "ad_id": "a.adid", "ad_type": "a.adtype", "ad_status": "a.adstate",
         "final_url": "a.finalurl",
         "tracking_template": "coalesce(a.trackingtemplate, g.trackingtemplate, c.trackingtemplate)",
+        "level": ("CASE WHEN a.trackingtemplate IS NOT NULL THEN 'ad' "
+                  "WHEN g.trackingtemplate IS NOT NULL THEN 'ad_group' "
+                  "WHEN c.trackingtemplate IS NOT NULL THEN 'campaign' ELSE 'none' END"),
         "device": "a.device", "cost": cost, "clicks": "m.clicks",
         "impressions": "m.impressions", "views": "m.views",
         "conversions": "CAST(m.conversions AS DECIMAL(28,2))",
