@@ -125,6 +125,38 @@ def top_campaigns_by_roi(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_campaigns_by_roi_report(performance_rows(RawReports(spark, data_dir)))
 
 
+def campaign_budget_pacing_report(fact: DataFrame) -> DataFrame:
+    """Month-to-date spend of each campaign projected to the month's end and
+    compared with its budget.
+
+    Per campaign and calendar month: ``spend`` so far, ``last_day`` with
+    spend data, ``daily_budget`` (the greatest budget on that last day),
+    ``projected_spend`` = spend / day-of-month of ``last_day`` x days in
+    the month, and ``pacing`` = projected spend / (daily budget x days in
+    the month); ratios are rounded half up to 6 decimals and NULL unless
+    the divisor is above zero.  Pacing above 1 means the campaign is on
+    course to overspend its budget.
+    """
+    month = F.trunc("business_date", "month")
+    daily = fact.groupBy("campaign_id", "business_date").agg(
+        _sum_cost().alias("spend"), F.max("budget").alias("budget"))
+    monthly = daily.groupBy("campaign_id", month.alias("month")).agg(
+        F.sum("spend").cast(COST).alias("spend"),
+        F.max("business_date").alias("last_day"),
+        F.max_by("budget", "business_date").alias("daily_budget"))
+    days = F.dayofmonth(F.last_day("month"))
+    projected = ratio(F.col("spend") * days, F.dayofmonth("last_day"))
+    return (monthly.withColumn("projected_spend", projected)
+            .withColumn("pacing", ratio(F.col("projected_spend"),
+                                        F.col("daily_budget") * days))
+            .select("campaign_id", "month", "spend", "last_day", "daily_budget",
+                    "projected_spend", "pacing"))
+
+
+def campaign_budget_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaign_budget_pacing_report(performance_rows(RawReports(spark, data_dir)))
+
+
 # -- search-term fact ---------------------------------------------------------
 
 def search_term_totals_report(fact: DataFrame) -> DataFrame:
@@ -396,3 +428,19 @@ SELECT customerid AS account_id, label, count(DISTINCT adid) AS ads,
        CAST(sum(conversions) AS DECIMAL(28,2)) AS conversions
 FROM l WHERE label IS NOT NULL GROUP BY customerid, label
 """
+
+CAMPAIGN_BUDGET_PACING_SQL = f"""
+WITH d AS (SELECT campaign_id, business_date, CAST(sum(cost) AS DECIMAL(24,6)) AS spend,
+                  max(budget) AS budget
+           FROM ({_FACT}) GROUP BY campaign_id, business_date),
+     m AS (SELECT campaign_id, date_trunc('month', business_date) AS month,
+                  CAST(sum(spend) AS DECIMAL(24,6)) AS spend,
+                  max(business_date) AS last_day,
+                  arg_max_null(budget, business_date) AS daily_budget
+           FROM d GROUP BY campaign_id, month),
+     p AS (SELECT *, day(last_day(month)) AS days_, day(last_day) AS elapsed_ FROM m),
+     q AS (SELECT *, {sq.ratio("spend * days_", "elapsed_")} AS projected_spend FROM p)
+SELECT campaign_id, CAST(month AS DATE) AS month, spend, last_day, daily_budget,
+       projected_spend, {sq.ratio("projected_spend", "daily_budget * days_")} AS pacing
+FROM q
+"""
