@@ -22,7 +22,7 @@ micros while the campaign's ``budget`` text is converted to units.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from admart import schemas as S
@@ -31,7 +31,7 @@ from admart.functions.kpis import kpi_columns
 from admart.functions.money import guarded_micros, micros_to_units
 from admart.functions.time import ts_lit
 from admart.operators.incremental import (latest_rows, load_window, loaded_by,
-                                          newest_first, other_columns)
+                                          other_columns)
 from admart.sources.tables import RawReports
 
 MEASURES = ["cost", "clicks", "impressions", "views", "conversions",
@@ -86,15 +86,15 @@ def latest_ads_with_sums(ad: DataFrame) -> DataFrame:
     """Newest ad row per (adid, day, device) with its load's measure sums
     (``sum_<measure>`` columns).
 
-    Both windows partition by the ad key (the sums window adds the load
-    time), so the ad rows are shuffled once for both; the sums need every
-    row of the load, so no row is dropped before the shuffle.
+    Both halves shrink a key before it is shuffled: the newest row is a
+    ``row_number() = 1`` window, limited per key in each map task, and the
+    sums are a grouped aggregation combined map-side.  Their join is one row
+    to one row, so even an ad key holding a large share of all rows never
+    gathers its rows in one task.
     """
-    load = Window.partitionBy(*AD_KEY, S.LOAD_TS)
-    return (ad.repartition(*AD_KEY)
-            .select("*", *[F.sum(m).over(load).alias(f"sum_{m}") for m in MEASURES])
-            .withColumn("_rank", newest_first(AD_KEY, ad_tie_break(ad)))
-            .where(F.col("_rank") == 1).drop("_rank"))
+    sums = batch_metric_sums(ad).select(
+        *AD_KEY, S.LOAD_TS, *[F.col(m).alias(f"sum_{m}") for m in MEASURES])
+    return latest_ads(ad).join(sums, [*AD_KEY, S.LOAD_TS])
 
 
 def performance_joined(raw: RawReports, start, finish, run_ts) -> DataFrame:

@@ -16,6 +16,7 @@ from admart.functions.kpis import kpi_columns, ratio
 from admart.functions.money import micros_to_units
 from admart.functions.text import normalize_term
 from admart.functions.time import FLOOR
+from admart.operators.incremental import latest_rows
 from admart.plans import lookups
 from admart.plans.performance import (AD_KEY, performance_staging,
                                      performance_staging_sql)
@@ -240,18 +241,23 @@ def keyword_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyword_quality_scores_report(lookups.keyword_rows(raw))
 
 
-def newest_load_ad_rows(ad: DataFrame) -> DataFrame:
-    """All ad rows of each (adid, day, device)'s newest load."""
-    newest = F.max(S.LOAD_TS).over(Window.partitionBy(*AD_KEY))
-    return (ad.withColumn("_newest", newest)
-            .where(F.col(S.LOAD_TS) == F.col("_newest")).drop("_newest"))
+def newest_load_sums(ad: DataFrame, *extra) -> DataFrame:
+    """Per (adid, day, device): the newest load's cost, conversions and
+    ``extra`` aggregates, summed over that load's rows.
+
+    Rows are first combined per key and load (map-side), then the newest
+    load is kept with a per-key limit, so no key is gathered whole."""
+    per_load = ad.groupBy(*AD_KEY, S.LOAD_TS).agg(
+        F.min("customerid").alias("customerid"), F.sum("cost").alias("cost"),
+        F.sum("conversions").alias("conversions"), *extra)
+    return latest_rows(per_load, AD_KEY)
 
 
 def search_vs_ad_spend_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily spend per account in the ad report versus the search-term
     report, newest loads only; a side without rows counts 0."""
     raw = RawReports(spark, data_dir)
-    ad = (newest_load_ad_rows(raw.ad.select(*AD_KEY, "customerid", "cost", S.LOAD_TS))
+    ad = (newest_load_sums(raw.ad)
           .groupBy("customerid", "day").agg(F.sum("cost").alias("ad_micros")))
     search = (lookups.search_term_rows(raw)
               .groupBy("customerid", "day").agg(F.sum("cost").alias("search_micros")))
@@ -274,13 +280,7 @@ def spend_by_label_report(ad: DataFrame) -> DataFrame:
     (a JSON array of strings) are the smallest non-null text among them; each
     distinct label receives the key's full cost and conversions.
     """
-    keys = (newest_load_ad_rows(ad.select(*AD_KEY, "customerid", "cost",
-                                          "conversions", "labels", S.LOAD_TS))
-            .groupBy(*AD_KEY)
-            .agg(F.min("customerid").alias("customerid"),
-                 F.sum("cost").alias("cost"),
-                 F.sum("conversions").alias("conversions"),
-                 F.min("labels").alias("labels")))
+    keys = newest_load_sums(ad, F.min("labels").alias("labels"))
     parsed = F.array_distinct(F.from_json("labels", LABELS_TYPE))
     exploded = (keys.select("*", F.explode(parsed).alias("label"))
                 .where(F.col("label").isNotNull()))
