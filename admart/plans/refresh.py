@@ -109,6 +109,8 @@ class FactRefresher:
         self.store = FactStore(spark, root, self.schema)
         self._log: list[RunRecord] | None = None
         self._dates: dict[dt.datetime, list] = {}
+        self._pending: RunRecord | None = None
+        self._checked_staging = False
 
     # -- run log -------------------------------------------------------------
     @property
@@ -129,10 +131,23 @@ class FactRefresher:
         return max(merged) if merged else None
 
     def pending(self) -> RunRecord | None:
-        """The last run's record if its merge did not complete."""
-        if not self.log or self.log[-1].phase == "merged":
-            return None
-        return self.log[-1]
+        """A staged run whose merge did not complete, if any.
+
+        A job knows the runs it staged itself.  A restarted job looks at the
+        staging table once: staged rows carry their run time in
+        ``snapshot_timestamp``, so a non-empty staging newer than the last
+        merged run is unfinished.  (An empty staging needs no merge; its run
+        is simply repeated.)"""
+        if self._pending is None and not self._checked_staging:
+            self._checked_staging = True
+            found = self.store.staged_run()
+            if found is not None:
+                run_ts, rows = found
+                done = self.last_merged()
+                if done is None or run_ts > done:
+                    self._pending = RunRecord(run_ts, "staged", staged_rows=rows,
+                                              watermark_before=self.watermark())
+        return self._pending
 
     def watermark(self) -> dt.datetime:
         """The fact's high watermark.  Every merge records the watermark it
@@ -157,9 +172,10 @@ class FactRefresher:
             F.collect_set("business_date").alias("dates")))
         metrics = observation.get
         self._dates[run_ts] = list(metrics["dates"])
-        return self._record(RunRecord(run_ts, "staged",
-                                      staged_rows=int(metrics["rows"]),
-                                      watermark_before=watermark))
+        self._checked_staging = True
+        self._pending = RunRecord(run_ts, "staged", staged_rows=int(metrics["rows"]),
+                                  watermark_before=watermark)
+        return self._pending
 
     def _staged_dates(self, run_ts: dt.datetime) -> list:
         if run_ts not in self._dates:
@@ -193,8 +209,10 @@ class FactRefresher:
         else:
             updated = inserted = 0
             after = staged.watermark_before
-        return self._record(replace(staged, phase="merged", updated_rows=updated,
-                                    inserted_rows=inserted, watermark_after=after))
+        record = self._record(replace(staged, phase="merged", updated_rows=updated,
+                                      inserted_rows=inserted, watermark_after=after))
+        self._pending = None
+        return record
 
     def resume(self) -> RunRecord | None:
         """Finish a run whose merge did not complete, if there is one: publish
@@ -242,13 +260,15 @@ class FactRefresher:
             "update_timestamp", F.lit(None).cast("timestamp_ntz"))
         self.store.write_merged(rows, run_ts)
         count = self.store.read_merged(run_ts).count()
-        staged = self._record(RunRecord(run_ts, "staged", staged_rows=count,
-                                        watermark_before=FLOOR))
+        self._pending = RunRecord(run_ts, "staged", staged_rows=count,
+                                  watermark_before=FLOOR)
         if count:
             self.store.publish(self.store.read_merged(run_ts))
-        return self._record(replace(staged, phase="merged", updated_rows=0,
-                                    inserted_rows=count,
-                                    watermark_after=run_ts if count else FLOOR))
+        record = self._record(replace(self._pending, phase="merged", updated_rows=0,
+                                      inserted_rows=count,
+                                      watermark_after=run_ts if count else FLOOR))
+        self._pending = None
+        return record
 
     def fact(self) -> DataFrame:
         """The fact's published columns plus ``update_timestamp``."""

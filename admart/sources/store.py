@@ -8,11 +8,12 @@ Layout below ``root``::
     merged/     per run, the complete new contents of the touched dates
     runs/       append-only log: one row per run and phase
 
-A run is logged when its staging is written (``staged``) and when its merge
-is published (``merged``).  In between, the merge output is prepared in
-``merged/`` from the fact as it was before the run and from staging, then
-published by a plain partition overwrite; so a run stopped at any point can
-be finished later with exactly the same result.
+A run is logged when its merge is published (``merged``).  Before that,
+the merge output is prepared in ``merged/`` from the fact as it was before
+the run and from staging, then published by a plain partition overwrite.
+Staged rows carry their run time, so a staging newer than the last logged
+run marks an unfinished run; a run stopped at any point can be finished
+later with exactly the same result.
 """
 
 from __future__ import annotations
@@ -88,6 +89,17 @@ class FactStore:
             raise FileNotFoundError(f"no staging table at {self.staging_path}")
         return df
 
+    def staged_run(self) -> tuple[dt.datetime, int] | None:
+        """(run time, rows) of the staging table on disk, or None when there
+        is no staging or it is empty (staged rows carry their run time as
+        ``snapshot_timestamp``)."""
+        try:
+            staging = self.staging()
+        except FileNotFoundError:
+            return None
+        row = staging.agg(F.max("snapshot_timestamp"), F.count(F.lit(1))).first()
+        return (row[0], int(row[1])) if row[1] else None
+
     def watermark(self) -> dt.datetime:
         """Greatest snapshot_timestamp of the fact, or 1900-01-01 if empty."""
         df = self._read(self.fact_path, self.schema)

@@ -85,3 +85,4 @@ def test_stop_and_resume_equals_uninterrupted(spark, sf0001, phase):
     assert spark_rows(restarted.store.fact()) == spark_rows(straight.store.fact())
     merged = [r.run_ts for r in restarted.log if r.phase == "merged"]
     assert merged == RUNS
+    assert restarted.pending() is None
