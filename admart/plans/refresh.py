@@ -35,8 +35,8 @@ from admart.plans.search import search_staging
 from admart.sources.store import FactStore, RunRecord
 from admart.sources.tables import RawReports
 
-# Scheduled run times of the reference load calendar: one run at noon after
-# each load day, plus a catch-up run the day after the last load.
+# Default schedule of the refresh: one run at noon after each load day of
+# the raw tables, plus a catch-up run the day after the last load.
 SCHEDULE = [dt.datetime(2026, 1, 31, 12), dt.datetime(2026, 2, 10, 12),
             dt.datetime(2026, 2, 20, 12), dt.datetime(2026, 3, 2, 12),
             dt.datetime(2026, 3, 12, 12), dt.datetime(2026, 3, 22, 12),
