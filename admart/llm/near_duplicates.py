@@ -5,7 +5,7 @@ their sets have a Jaccard similarity of ``similarity`` or more; documents
 reachable over links form a group.
 
 1. Texts with equal sets form a class; only the class's smallest id goes on.
-2. A signature keeps 16 bits of each of 32 minima.  It is cut into 8 chunks of
+2. A signature keeps 14 bits of each of 32 minima.  It is cut into 8 chunks of
    4 positions.  Two signatures that differ in at most 15 positions have a
    chunk with at most one difference (pigeonhole), so each chunk is filed
    under the 4 keys that leave out one of its positions.  All such pairs share
@@ -63,15 +63,17 @@ def _shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
 
 
 def _signature(own: np.ndarray) -> np.ndarray:
-    """16 bits of the smallest value under each of the hash functions."""
+    """14 bits of the smallest value under each of the hash functions."""
     lowest = np.full(POSITIONS, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(own), 4096):
         part = own[start:start + 4096]
         lowest = np.minimum(lowest, (part[None, :] * _SCALE[:, None] + _SHIFT[:, None]).min(axis=1))
-    return (mix(lowest) >> np.uint64(48)).astype(np.uint64)
+    return mix(lowest) >> np.uint64(50)
 
 
-_LANES = np.array([0, 16, 32, 48], np.uint64)
+# A long holds a chunk: 4 lanes of 15 bits, the highest bit of each left free.
+LANE_BITS = 15
+_LANES = np.arange(CHUNK_WIDTH, dtype=np.uint64) * np.uint64(LANE_BITS)
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -109,15 +111,16 @@ def _similar_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
 def _chunk_keys() -> Column:
     """The keys of a signature: for every chunk, one without each position."""
     return F.explode(F.expr("array(" + ", ".join(
-        f"xxhash64({chunk * CHUNK_WIDTH + lane}, signature[{chunk}] & ~shiftleft(65535L, {16 * lane}))"
+        f"xxhash64({chunk * CHUNK_WIDTH + lane}, signature[{chunk}] & ~shiftleft(32767L, {LANE_BITS * lane}))"
         for chunk in range(CHUNKS) for lane in range(CHUNK_WIDTH)) + ")"))
 
 
 def _comparable(percent: int) -> Column:
     """Whether set sizes and signatures of rows ``l`` and ``r`` allow a link."""
-    distance = " + ".join(
-        f"int(shiftright(l.signature[{chunk}] ^ r.signature[{chunk}], {16 * lane}) & 65535L <> 0)"
-        for chunk in range(CHUNKS) for lane in range(CHUNK_WIDTH))
+    # Adding 2^14 - 1 to a lane sets its free bit unless the lanes were equal.
+    fill, free = (sum(bits << LANE_BITS * lane for lane in range(CHUNK_WIDTH)) for bits in (0x3FFF, 0x4000))
+    distance = " + ".join(f"bit_count(((l.signature[{chunk}] ^ r.signature[{chunk}]) + {fill}L) & {free}L)"
+                          for chunk in range(CHUNKS))
     return F.expr(f"least(l.n_shingles, r.n_shingles) * 100 >= greatest(l.n_shingles, r.n_shingles) * {percent} "
                   f"AND {distance} <= {MAX_DISTANCE}")
 
