@@ -29,6 +29,7 @@ from admart.llm.words import hashed_words, mix
 WALKS, SAMPLED_PLACES = 16, 2
 PAIR_BITS = 22
 ITEMS_PER_PASS = 20_000
+WAITING_STRETCHES = 50_000
 _NEXT = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -36,20 +37,20 @@ def _pair_slots(words: np.ndarray) -> np.ndarray:
     return mix(words[:-1] * _NEXT + words[1:]) >> np.uint64(64 - PAIR_BITS)
 
 
-def _walk_keys(windows: np.ndarray, walk: int) -> np.ndarray:
-    """A key for each row of ``windows`` (its words): the words read at the
-    sampled places of one random walk."""
-    count, length = windows.shape
-    rng = np.random.default_rng([walk, length])
-    places = set(rng.choice(2 * length, SAMPLED_PLACES, replace=False).tolist())
-    flips = mix(rng.integers(1, 2**63, 2 * length, dtype=np.uint64)) | np.uint64(1)
-    at, rows, key = np.zeros(count, np.int64), np.arange(count), np.zeros(count, np.uint64)
-    for place in range(max(places) + 1):
-        over = at >= length
-        word = np.where(over, np.uint64(0), windows[rows, np.minimum(at, length - 1)])
-        if place in places:
-            key = mix(key + word + np.uint64(place + 1))
+def _walk_keys(windows: np.ndarray, lengths: np.ndarray, walk: int) -> np.ndarray:
+    """A key for each row of ``windows`` (as many words as ``lengths`` says,
+    then zeros): the words read at the sampled places of one random walk."""
+    rng = np.random.default_rng(walk)
+    places = (rng.random(SAMPLED_PLACES) * 2 * lengths[:, None]).astype(np.int64)
+    flips = mix(rng.integers(1, 2**63, 2 * windows.shape[1], dtype=np.uint64)) | np.uint64(1)
+    at, rows, key = np.zeros(len(windows), np.int64), np.arange(len(windows)), mix(lengths.astype(np.uint64))
+    for place in range(int(places.max(initial=-1)) + 1):
+        word = windows[rows, at]
+        for sampled in places.T:
+            chosen = np.flatnonzero(sampled == place)
+            key[chosen] = mix(key[chosen] + word[chosen] + np.uint64(place + 1))
         at += ((word * flips[place]) >> np.uint64(63)).astype(np.int64)
+        np.minimum(at, lengths, out=at)
     return key
 
 
@@ -69,69 +70,99 @@ class LeakFinder:
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float, min_words: int) -> None:
         self.max_edits = max_edits
-        self.known = np.zeros(1 << PAIR_BITS, bool)
-        groups: dict[int, list[tuple[int, np.ndarray]]] = {}
+        # Which word pairs occur in items, and in items of which lengths.
+        self.known, self.known_lengths = np.zeros(1 << PAIR_BITS, bool), np.zeros(1 << PAIR_BITS, np.uint64)
+        self.ids, own_words = [], []
         for first, bounds, words, _ in hashed_words(pa.array([text for _, text in items], pa.string())):
             for k in range(len(bounds) - 1):
                 own = words[bounds[k]:bounds[k + 1]]
                 if len(own) >= min_words:
                     self.known[_pair_slots(own)] = True
-                    groups.setdefault(len(own), []).append((items[first + k][0], own))
-        self.groups = {length: ([i for i, _ in own], np.array([w for _, w in own])) for length, own in sorted(groups.items())}
-        self.keys = {}
-        for length, (_, words) in self.groups.items():
-            for walk in range(WALKS):
-                keys = _walk_keys(words, walk)
-                order = np.argsort(keys)
-                self.keys[length, walk] = keys[order], order
-
-    def find(self, words: np.ndarray, doc_of: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """(document, item id, start, edits) of the leaks in texts laid end to end."""
-        if not self.groups or len(words) < 2:
-            return
-        hits = self.known[_pair_slots(words)] & (doc_of[:-1] == doc_of[1:])
-        if not hits.any():
-            return
-        total = np.concatenate(([0], np.cumsum(hits)))
-        needed = {n: max(n - 1 - 2 * int(n * self.max_edits), 1) for n in self.groups}
-        longest = max(self.groups)
-        reach = np.minimum(np.arange(len(words)) + longest - 1, len(total) - 1)
-        open_starts = np.flatnonzero(total[reach] - total[np.minimum(np.arange(len(words)), len(total) - 1)] >= min(needed.values()))
-        for length, (ids, items) in self.groups.items():
-            starts = open_starts[open_starts + length <= len(words)]
-            starts = starts[(total[starts + length - 1] - total[starts] >= needed[length]) & (doc_of[starts] == doc_of[starts + length - 1])]
-            for begin in range(0, len(starts), 50_000):
-                own = starts[begin:begin + 50_000]
-                windows = words[own[:, None] + np.arange(length)]
-                pairs = []
-                for walk in range(WALKS):
-                    keys, order = self.keys[length, walk]
-                    found = _walk_keys(windows, walk)
-                    low, high = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
-                    count = high - low
-                    window = np.repeat(np.arange(len(own)), count)
-                    item = order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
-                    pairs.append(window * len(ids) + item)
-                window, item = np.divmod(np.unique(np.concatenate(pairs)), len(ids))
-                for k in range(0, len(window), 20_000):
-                    w, i = window[k:k + 20_000], item[k:k + 20_000]
-                    edits = word_edits(windows[w], items[i])
-                    for j in np.flatnonzero(edits <= int(length * self.max_edits)):
-                        yield int(doc_of[own[w[j]]]), ids[i[j]], int(own[w[j]]), int(edits[j])
+                    self.known_lengths[_pair_slots(own)] |= np.uint64(1 << len(own) % 64)
+                    self.ids.append(items[first + k][0])
+                    own_words.append(own)
+        self.lengths = np.array([len(own) for own in own_words], np.int64)
+        # One word more than the longest item: a finished walk rests there.
+        self.width = int(self.lengths.max(initial=0)) + 1
+        self.items = np.zeros((len(own_words), self.width), np.uint64)
+        for row, own in zip(self.items, own_words):
+            row[:len(own)] = own
+        self.keys = []
+        for walk in range(WALKS):
+            keys = _walk_keys(self.items, self.lengths, walk)
+            order = np.argsort(keys)
+            self.keys.append((keys[order], order))
+
+    def stretches(self, words: np.ndarray, doc_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and lengths of all stretches of texts laid end to end that
+        hold enough word pairs of items of their length."""
+        starts, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        slots = _pair_slots(words)
+        hits = np.flatnonzero(self.known[slots] & (doc_of[:-1] == doc_of[1:]))
+        of_lengths = self.known_lengths[slots[hits]]
+        for length in np.unique(self.lengths).tolist() if len(hits) else ():
+            own = hits[(of_lengths >> np.uint64(length % 64)) & np.uint64(1) == 1]
+            pairs = max(length - 1 - 2 * int(length * self.max_edits), 1)
+            # From each run of as many pairs as needed, all stretches around it.
+            first, last = own[:max(len(own) - pairs + 1, 0)], own[pairs - 1:]
+            low = np.maximum(last - length + 2, 0)
+            count = np.maximum(np.minimum(first, len(words) - length) - low + 1, 0)
+            found = np.unique(np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))
+            found = found[doc_of[found] == doc_of[found + length - 1]]
+            starts.append(found)
+            lengths.append(np.full(len(found), length))
+        return np.concatenate(starts), np.concatenate(lengths)
+
+    def match(self, windows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, item, edits) of the stretches that are close to an item."""
+        pairs = []
+        for walk, (keys, order) in enumerate(self.keys):
+            found = _walk_keys(windows, lengths, walk)
+            low, high = np.searchsorted(keys, found, "left"), np.searchsorted(keys, found, "right")
+            count = high - low
+            item = order[np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())]
+            pairs.append(np.repeat(np.arange(len(windows)), count) * len(self.ids) + item)
+        row, item = np.divmod(np.unique(np.concatenate(pairs)), max(len(self.ids), 1))
+        same = lengths[row] == self.lengths[item]
+        row, item = row[same], item[same]
+        edits = np.zeros(len(row), np.int64)
+        for length in np.unique(lengths[row]):
+            own = np.flatnonzero(lengths[row] == length)
+            for part in np.array_split(own, len(own) // 20_000 + 1):
+                edits[part] = word_edits(windows[row[part], :length], self.items[item[part], :length])
+        close = edits <= (lengths[row] * self.max_edits).astype(np.int64)
+        return row[close], item[close], edits[close]
 
 
 def _leak_rows(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], max_edits: float, min_words: int) -> Iterator[pa.RecordBatch]:
     finder = LeakFinder(items, max_edits, min_words)
     for batch in batches:
         best: dict[tuple[int, int], tuple[int, int]] = {}
+        waiting: list[tuple[np.ndarray, ...]] = []
+
+        def compare() -> None:
+            docs, starts, lengths, windows = (np.concatenate(x) for x in zip(*waiting))
+            waiting.clear()
+            for row, item, edits in zip(*(x.tolist() for x in finder.match(windows, lengths))):
+                key, found = (int(docs[row]), item), (edits, int(starts[row]))
+                best[key] = min(found, best.get(key, found))
+
         for first, bounds, words, _ in hashed_words(batch.column(1)):
             doc_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            for doc, item, start, edits in finder.find(words, doc_of):
-                found = (edits, start - int(bounds[doc]))
-                best[first + doc, item] = min(found, best.get((first + doc, item), found))
+            starts, lengths = finder.stretches(words, doc_of)
+            padded = np.append(words, np.zeros(finder.width, np.uint64))
+            for part in np.array_split(np.arange(len(starts)), len(starts) // WAITING_STRETCHES + 1):
+                own, size = starts[part], lengths[part]
+                windows = padded[own[:, None] + np.arange(finder.width)]
+                windows[np.arange(finder.width) >= size[:, None]] = 0
+                waiting.append((first + doc_of[own], own - bounds[doc_of[own]], size, windows))
+                if sum(len(x[0]) for x in waiting) >= WAITING_STRETCHES:
+                    compare()
+        if waiting:
+            compare()
         rows = pa.array([doc for doc, _ in best], pa.int64())
         yield pa.RecordBatch.from_arrays([
-            batch.column(0).take(rows), pa.array([item for _, item in best], pa.int64()),
+            batch.column(0).take(rows), pa.array([finder.ids[item] for _, item in best], pa.int64()),
             pa.array([edits for edits, _ in best.values()], pa.int32()), pa.array([start for _, start in best.values()], pa.int64())],
             names=["id", "item_id", "edits", "start_word"])
 

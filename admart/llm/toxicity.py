@@ -78,7 +78,7 @@ def _bucket(words: np.ndarray) -> np.ndarray:
     return (words % np.uint64(BUCKETS - 1)).astype(np.int64) + 1
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: int = 128, rate: float = 0.02,
+def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 4, batch: int = 128, rate: float = 0.02,
           min_texts: int = 5, seed: int = 1) -> ToxicityModel:
     """Fit the network to texts given as word buckets, by Adam steps.
 
@@ -91,7 +91,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 8, batch: i
         seen[int(label), np.unique(own)] += 1
     usable = seen.sum(axis=0) >= min_texts
     usable[0] = False
-    share = max(labels.mean(), 1e-3) if len(labels) else 0.5
+    share = max(labels.mean(), 1e-3) if len(labels) else 1e-3
     odds = np.log((seen[1] + 4 * share) / (seen[0] + 4 * (1 - share)) * (1 - share) / share)
     vectors = rng.normal(0, 0.1, (BUCKETS, VECTOR)).astype(np.float32)
     vectors[:, 0] = np.clip(odds, -3, 3)
@@ -148,7 +148,7 @@ def _hashed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", lang_col: str = "lang",
-                 max_rows: int = 16_000, min_toxic: int = 40) -> ToxicityModel:
+                 max_rows: int = 40_000, min_toxic: int = 40) -> ToxicityModel:
     """Train on at most ``max_rows`` labelled texts, picked by the hash of the
     text, a quarter of which only calibrate the thresholds.
 
