@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from admart.llm.common import read_table
 
+HOST_SHARES = 64
+
 
 def drop_boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col: str = "text", max_ratio: float = 0.1,
                            min_pages: int = 5, max_share: float = 0.5) -> DataFrame:
@@ -37,7 +39,11 @@ def drop_boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col:
     split = F.split(F.coalesce(text_col, F.lit("")), "\n")
     kept = F.when(F.col("__frequent").isNull(), F.col("__lines")).otherwise(F.filter(
         "__lines", lambda line: (F.trim(line) == "") | ~F.array_contains("__frequent", line_hash(line))))
-    joined = keyed.join(frequent, "__host", "left").withColumn("__lines", split).withColumn("__kept", kept)
+    # A host's lines are repeated for each share of its pages, so that a host
+    # with a large part of all pages is spread over many tasks.
+    frequent = frequent.withColumn("__share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(HOST_SHARES - 1).cast("long"))))
+    shared = keyed.withColumn("__share", F.pmod(F.xxhash64(text_col), F.lit(HOST_SHARES).cast("long")))
+    joined = shared.join(frequent, ["__host", "__share"], "left").withColumn("__lines", split).withColumn("__kept", kept)
     shortened = F.array_join("__kept", "\n")
     whole = F.length(shortened) < F.length(text_col) * (1 - max_share)
     dropped = F.when(whole, 0).otherwise(F.size("__lines") - F.size("__kept"))
