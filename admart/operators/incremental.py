@@ -17,18 +17,31 @@ from admart.functions.time import to_datetime, ts_lit
 from admart.schemas import LOAD_TS
 
 
+# Raw tables written by this library lie in one folder for each load date.
+LOAD_DATE = "load_date"
+
+
+def _in_load_dates(df: DataFrame, condition: Column, ts: str) -> DataFrame:
+    """Read only the load-date folders that ``condition`` allows, where the
+    load time's metadata says that the table has such folders (Spark finds
+    their column below the projection that drops it)."""
+    return df.where(condition) if df.schema[ts].metadata.get(LOAD_DATE) else df
+
+
 def load_window(df: DataFrame, start, finish, ts: str = LOAD_TS) -> DataFrame:
     """Rows loaded in ``[start, finish]``, both ends included.
 
-    The bounds are literals, so the filter is pushed into the Parquet scan
-    (and prunes load-date partitions of a partitioned raw table).
+    The bounds are literals, so the filter is pushed into the Parquet scan,
+    and their dates prune the folders of a table partitioned by load date.
     """
-    return df.where(F.col(ts).between(ts_lit(start), ts_lit(finish)))
+    dates = F.col(LOAD_DATE).between(F.to_date(ts_lit(start)), F.to_date(ts_lit(finish)))
+    return _in_load_dates(df, dates, ts).where(F.col(ts).between(ts_lit(start), ts_lit(finish)))
 
 
 def loaded_by(df: DataFrame, as_of, ts: str = LOAD_TS) -> DataFrame:
     """Rows loaded at or before ``as_of``."""
-    return df.where(F.col(ts) <= ts_lit(as_of))
+    dates = F.col(LOAD_DATE) <= F.to_date(ts_lit(as_of))
+    return _in_load_dates(df, dates, ts).where(F.col(ts) <= ts_lit(as_of))
 
 
 def _quote(name: str) -> str:
@@ -104,4 +117,4 @@ def newest_load(df: DataFrame, as_of=None, ts: str = LOAD_TS) -> DataFrame:
     newest = newest_load_time(df, as_of, ts)
     if newest is None:
         return df.where(F.lit(False))
-    return df.where(F.col(ts) == ts_lit(newest))
+    return load_window(df, newest, newest, ts)

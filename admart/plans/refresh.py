@@ -29,7 +29,7 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
 from admart import schemas as S
 from admart.functions.time import FLOOR, to_datetime
-from admart.operators.merge import merge_counts, upsert
+from admart.operators.merge import DUPLICATE_MATCH, merge_counts, upsert
 from admart.plans.performance import performance_staging
 from admart.plans.search import search_staging
 from admart.sources.store import FactStore, RunRecord
@@ -116,7 +116,7 @@ class FactRefresher:
     @property
     def log(self) -> list[RunRecord]:
         if self._log is None:
-            order = {"staged": 0, "merged": 1}
+            order = {"staged": 0, "rejected": 1, "merged": 2, "rebuilding": 3}
             self._log = sorted(self.store.runs(),
                                key=lambda r: (r.run_ts, order[r.phase]))
         return self._log
@@ -144,7 +144,8 @@ class FactRefresher:
             if found is not None:
                 run_ts, rows = found
                 done = self.last_merged()
-                if done is None or run_ts > done:
+                rejected = any(r.phase == "rejected" and r.run_ts == run_ts for r in self.log)
+                if not rejected and (done is None or run_ts > done):
                     self._pending = RunRecord(run_ts, "staged", staged_rows=rows,
                                               watermark_before=self.watermark())
         return self._pending
@@ -194,7 +195,15 @@ class FactRefresher:
         fact = self.store.fact().where(F.col("business_date").isin(dates))
         merged = upsert(fact, staging, self.spec.key, S.RESTATED_COLUMNS,
                         run_ts, self.schema.names)
-        self.store.write_merged(merged, run_ts)
+        try:
+            self.store.write_merged(merged, run_ts)
+        except Exception as error:
+            if DUPLICATE_MATCH in str(error):
+                # The fact is untouched.  The next run drops this staging and
+                # builds its own from the same watermark.
+                self._record(replace(staged, phase="rejected", reason=DUPLICATE_MATCH))
+                self._pending = None
+            raise
         return staged
 
     def publish(self, staged: RunRecord) -> RunRecord:
@@ -216,7 +225,11 @@ class FactRefresher:
 
     def resume(self) -> RunRecord | None:
         """Finish a run whose merge did not complete, if there is one: publish
-        its prepared rows, or prepare them first if that did not finish."""
+        its prepared rows, or prepare them first if that did not finish.  A
+        stopped rebuild is started again."""
+        for record in self.log:
+            if record.phase == "rebuilding":
+                return self.backfill(record.run_ts)
         pending = self.pending()
         if pending is None:
             return None
@@ -249,25 +262,25 @@ class FactRefresher:
         return results
 
     def backfill(self, run_ts=BACKFILL_RUN) -> RunRecord:
-        """Rebuild from all raw history in one pass: stage everything loaded
-        by ``run_ts`` and overwrite the fact's dates with those rows, all as
-        inserts (keys repeated in staging are all kept)."""
+        """Rebuild the fact from all raw history loaded by ``run_ts``, all rows
+        as inserts (keys repeated in staging are all kept).
+
+        Nothing of an earlier fact survives, and the watermark becomes
+        ``run_ts``, also where later runs had been merged.  The log first
+        notes the rebuild, so a stopped one is started again as a rebuild."""
         run_ts = to_datetime(run_ts)
-        self.resume()
-        staging = self.spec.build(self.raw, FLOOR, run_ts, run_ts)
-        self.store.write_staging(staging)
-        rows = self.store.staging().withColumn(
-            "update_timestamp", F.lit(None).cast("timestamp_ntz"))
-        self.store.write_merged(rows, run_ts)
-        count = self.store.read_merged(run_ts).count()
-        self._pending = RunRecord(run_ts, "staged", staged_rows=count,
-                                  watermark_before=FLOOR)
-        if count:
-            self.store.publish(self.store.read_merged(run_ts))
-        record = self._record(replace(self._pending, phase="merged", updated_rows=0,
-                                      inserted_rows=count,
-                                      watermark_after=run_ts if count else FLOOR))
-        self._pending = None
+        self._record(RunRecord(run_ts, "rebuilding"))
+        observation = Observation()
+        self.store.write_staging(self.spec.build(self.raw, FLOOR, run_ts, run_ts).observe(
+            observation, F.count(F.lit(1)).alias("rows")))
+        count = int(observation.get["rows"])
+        self.store.replace_fact(self.store.staging().withColumn(
+            "update_timestamp", F.lit(None).cast("timestamp_ntz")))
+        record = RunRecord(run_ts, "merged", staged_rows=count, updated_rows=0,
+                           inserted_rows=count, watermark_before=FLOOR,
+                           watermark_after=run_ts if count else FLOOR)
+        self.store.log(record, restart=True)
+        self._log, self._pending, self._checked_staging = [record], None, True
         return record
 
     def fact(self) -> DataFrame:

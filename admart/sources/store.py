@@ -37,6 +37,7 @@ RUN_LOG_SCHEMA = StructType([
     StructField("inserted_rows", LongType()),
     StructField("watermark_before", TimestampNTZType()),
     StructField("watermark_after", TimestampNTZType()),
+    StructField("reason", StringType()),
 ])
 
 
@@ -49,6 +50,7 @@ class RunRecord:
     inserted_rows: int | None = None
     watermark_before: dt.datetime | None = None
     watermark_after: dt.datetime | None = None
+    reason: str | None = None
 
 
 class FactStore:
@@ -138,6 +140,12 @@ class FactStore:
          .partitionBy("business_date")
          .parquet(self.fact_path))
 
+    def replace_fact(self, df: DataFrame) -> None:
+        """Replace the whole fact, dates that ``df`` lacks included."""
+        (df.select(*self.schema.names).hint("rebalance", "business_date").write
+         .mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("business_date").parquet(self.fact_path))
+
     def is_prepared(self, run_ts: dt.datetime) -> bool:
         """Whether the merge output of a run was completely written (the
         writer's commit leaves a success marker)."""
@@ -152,8 +160,10 @@ class FactStore:
                 return False
             raise
 
-    def log(self, record: RunRecord) -> None:
+    def log(self, record: RunRecord, restart: bool = False) -> None:
+        """Add a record to the run log, or start the log anew with it."""
         row = self.spark.createDataFrame([tuple(record.__dict__.values())],
                                          RUN_LOG_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
+        row.coalesce(1).write.mode("overwrite" if restart else "append").option(
+            "partitionOverwriteMode", "static").parquet(self.log_path)
 

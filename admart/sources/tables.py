@@ -3,8 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from admart import schemas as S
+from admart.operators.incremental import LOAD_DATE
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.getFileStatus(target).isDirectory()
 
 
 class RawReports:
@@ -31,9 +40,12 @@ class RawReports:
         if name not in self._tables:
             schema = S.SCHEMAS[name]
             # A table partitioned by load date also exposes the partition
-            # column; the fixed schema's columns are returned, in order.
-            self._tables[name] = self.spark.read.schema(schema).parquet(
-                self.path(name)).select(*schema.names)
+            # column; the fixed schema's columns are returned, in order, and
+            # the load time notes that its date can prune folders.
+            df = self.spark.read.schema(schema).parquet(self.path(name))
+            columns = [F.col(c).alias(c, metadata={LOAD_DATE: True}) if c == S.LOAD_TS and LOAD_DATE in df.columns
+                       else F.col(c) for c in schema.names]
+            self._tables[name] = df.select(*columns)
         return self._tables[name]
 
     def with_table(self, name: str, path: str) -> "RawReports":

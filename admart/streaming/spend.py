@@ -27,6 +27,7 @@ from pyspark.sql.types import (DateType, DecimalType, LongType, StringType,
 from admart import schemas as S
 from admart.functions.money import micros_to_units
 from admart.session import new_work_dir
+from admart.sources.tables import RawReports, is_folder
 
 KEY = ["adid", "day", "device"]
 
@@ -138,8 +139,12 @@ def stream_account_spend(spark: SparkSession, data_dir: str,
     """Run the spend stream over the ad report in ``data_dir`` and return
     the running daily spend per account."""
     root = work_dir or new_work_dir(spark, "account-spend")
-    run_spend_stream(spark, data_dir, f"{root}/changes", f"{root}/checkpoint",
-                     glob=f"{S.AD}.parquet")
+    table = RawReports(spark, data_dir).path(S.AD)
+    # A folder of files is streamed itself; Spark takes no single file as a
+    # stream's path, so that one is picked out of its folder by name.
+    single = not is_folder(spark, table)
+    run_spend_stream(spark, data_dir if single else table, f"{root}/changes",
+                     f"{root}/checkpoint", glob=f"{S.AD}.parquet" if single else None)
     return account_spend(spark, f"{root}/changes")
 
 

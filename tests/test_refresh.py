@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from dataclasses import replace
 
 import pytest
 
 from admart import schemas as S
 from admart.plans.refresh import PERFORMANCE, SCHEDULE, FactRefresher, RunInterrupted
+from admart.sources.store import RunRecord
 from admart.sources.tables import RawReports
 from tests.compare import spark_rows
 
@@ -86,3 +88,41 @@ def test_stop_and_resume_equals_uninterrupted(spark, sf0001, phase):
     merged = [r.run_ts for r in restarted.log if r.phase == "merged"]
     assert merged == RUNS
     assert restarted.pending() is None
+
+
+def test_rebuild_leaves_nothing_of_the_old_fact(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="fact-")
+    job = _refresher(spark, sf0001, root)
+    job.run_schedule(RUNS)
+    # As if the job had stopped right after it began to roll back to the
+    # second run: the next start goes on with the rebuild, not with a merge.
+    job._record(RunRecord(RUNS[1], "rebuilding"))
+    restarted = _refresher(spark, sf0001, root)
+    restarted.resume()
+    fresh = _refresher(spark, sf0001)
+    fresh.backfill(RUNS[1])
+    assert spark_rows(restarted.fact()) == spark_rows(fresh.fact())
+    assert _refresher(spark, sf0001, root).watermark() == RUNS[1]
+
+
+def test_next_run_recovers_from_a_rejected_merge(spark, sf0001):
+    faulty = [True]
+
+    def build(raw, start, finish, run_ts):
+        rows = PERFORMANCE.build(raw, start, finish, run_ts)
+        return rows.union(rows) if faulty[0] and run_ts == RUNS[1] else rows
+
+    root, spec = tempfile.mkdtemp(prefix="fact-"), replace(PERFORMANCE, build=build)
+    job = FactRefresher(spark, RawReports(spark, sf0001), spec, root)
+    job.run(RUNS[0])
+    with pytest.raises(Exception, match="match"):
+        job.run(RUNS[1])
+    faulty[0] = False
+    restarted = FactRefresher(spark, RawReports(spark, sf0001), spec, root)
+    assert restarted.watermark() == RUNS[0]
+    assert [r.reason is not None for r in restarted.log if r.phase == "rejected"] == [True]
+    restarted.run(RUNS[2])
+    expected = _refresher(spark, sf0001)
+    for run in (RUNS[0], RUNS[2]):
+        expected.run(run)
+    assert spark_rows(restarted.fact()) == spark_rows(expected.fact())

@@ -28,3 +28,13 @@ def test_spend_stream_in_reverse_load_order_with_restarts(spark, sf0001):
                                    f"{root}/checkpoint", max_files=2)
     result = spend.account_spend(spark, f"{root}/changes")
     assert_same(result, duck(sf0001), spend.STREAM_ACCOUNT_SPEND_SQL)
+
+
+def test_spend_stream_reads_tables_of_any_layout(spark, sf0001):
+    ad = RawReports(spark, sf0001).ad
+    root = tempfile.mkdtemp(prefix="spend-")
+    ad.repartition(3).write.parquet(f"{root}/parts/{S.AD}.parquet")
+    (ad.withColumn("load_date", F.to_date(S.LOAD_TS)).write.partitionBy("load_date")
+     .parquet(f"{root}/dates/{S.AD}.parquet"))
+    for folder in (sf0001, f"{root}/parts", f"{root}/dates"):
+        assert_same(spend.stream_account_spend(spark, folder), duck(sf0001), spend.STREAM_ACCOUNT_SPEND_SQL)
