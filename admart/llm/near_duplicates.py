@@ -21,10 +21,12 @@ reachable over links form a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ POSITIONS = CHUNKS * CHUNK_WIDTH
 # With one error allowed in a chunk, pigeonhole finds every pair up to here.
 MAX_DISTANCE = 2 * CHUNKS - 1
 PICK_ROUNDS = 2
+CELL_PAIRS = 5_000
 
 _SCALE = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFT = mix(np.arange(101, POSITIONS + 101, dtype=np.uint64))
@@ -98,14 +101,13 @@ def _set_rows(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
 
-def _similar_rows(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for left, right in zip(batch.column("left"), batch.column("right")):
-            one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            keep.append(100 * common >= percent * (len(one) + len(other) - common))
-        yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _similar_pairs(pairs: pd.DataFrame, sets: pd.DataFrame, percent: int) -> pd.DataFrame:
+    own = {key: np.frombuffer(value, np.uint64) for key, value in zip(sets["id"], sets["shingles"])}
+    keep = []
+    for one, other in zip(map(own.get, pairs["a"]), map(own.get, pairs["b"])):
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        keep.append(100 * common >= percent * (len(one) + len(other) - common))
+    return pairs.loc[np.array(keep, bool), ["a", "b"]]
 
 
 def _chunk_keys() -> Column:
@@ -126,10 +128,17 @@ def _comparable(percent: int) -> Column:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full sets are similar."""
-    both = (pairs.distinct().join(sets.toDF("b", "right"), "b").join(sets.toDF("a", "left"), "a")
-            .select("a", "b", "left", "right"))
-    return both.mapInArrow(partial(_similar_rows, percent=percent), "a long, b long")
+    """Those of the pairs (a, b) whose full sets are similar.
+
+    Pairs are dealt into cells by the hashes of both ends, some thousand to a
+    cell, so a text's set goes once to each cell instead of once to each pair."""
+    pairs = saved(pairs.distinct())
+    sides = math.ceil(math.sqrt(max(pairs.count(), 1) / CELL_PAIRS))
+    dealt = pairs.withColumn("cell", F.pmod(F.xxhash64("a"), F.lit(sides)) * sides + F.pmod(F.xxhash64("b"), F.lit(sides)))
+    needed = dealt.select("cell", F.col("a").alias("id")).union(dealt.select("cell", "b")).distinct()
+    needed = needed.join(sets, "id").select(F.col("cell").alias("home"), "id", "shingles")
+    return dealt.groupBy("cell").cogroup(needed.groupBy("home")).applyInPandas(
+        lambda left, right: _similar_pairs(left, right, percent), "a long, b long")
 
 
 def near_duplicate_groups(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text",
