@@ -16,6 +16,11 @@ reachable over links form a group.
    out; at last, what still shares a key without sharing a group is paired in
    full.  No link that joins two groups is lost, and a large group of copies
    costs a few comparisons for each member instead of one for each pair.
+   In this last step a pair is made under its first shared key only, and only
+   if parity sketches allow a link: a set's sketch holds, for each of 1024
+   bins, whether an odd number of its shingles fall there.  Every bin that
+   differs between two sets stands for at least one shingle that only one of
+   them has, so no link is lost.
 4. A pair counts only after its full shingle sets have been compared.
 """
 
@@ -40,6 +45,7 @@ POSITIONS = CHUNKS * CHUNK_WIDTH
 MAX_DISTANCE = 2 * CHUNKS - 1
 PICK_ROUNDS = 2
 CELL_PAIRS = 5_000
+PARITY_BINS = 1024
 
 _SCALE = mix(np.arange(1, POSITIONS + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFT = mix(np.arange(101, POSITIONS + 101, dtype=np.uint64))
@@ -74,6 +80,12 @@ def _signature(own: np.ndarray) -> np.ndarray:
     return mix(lowest) >> np.uint64(50)
 
 
+def _parity(own: np.ndarray) -> np.ndarray:
+    """For each bin, whether an odd number of shingles fall there, as bits."""
+    odd = np.bincount((own % np.uint64(PARITY_BINS)).astype(np.int64), minlength=PARITY_BINS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 # A long holds a chunk: 4 lanes of 15 bits, the highest bit of each left free.
 LANE_BITS = 15
 _LANES = np.arange(CHUNK_WIDTH, dtype=np.uint64) * np.uint64(LANE_BITS)
@@ -81,18 +93,21 @@ _LANES = np.arange(CHUNK_WIDTH, dtype=np.uint64) * np.uint64(LANE_BITS)
 
 def _signature_rows(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts, classes, signatures = [], [], []
+        counts, classes, signatures, parities = [], [], [], []
         for own in _shingle_sets(batch.column(1), shingle_words):
             counts.append(len(own))
             classes.append((int(own.sum(dtype=np.uint64)), int(np.bitwise_xor.reduce(mix(own + np.uint64(7))))))
             signatures.append((_signature(own).reshape(CHUNKS, CHUNK_WIDTH) << _LANES).sum(axis=1, dtype=np.uint64))
+            parities.append(_parity(own))
         chunks = np.array(signatures, np.uint64).reshape(-1).view(np.int64)
+        bins = np.array(parities, np.int64).reshape(-1)
         yield pa.RecordBatch.from_arrays([
             batch.column(0), pa.array(counts, pa.int64()),
             pa.array(np.array(classes, np.uint64).reshape(-1, 2)[:, 0].view(np.int64) if classes else [], pa.int64()),
             pa.array(np.array(classes, np.uint64).reshape(-1, 2)[:, 1].copy().view(np.int64) if classes else [], pa.int64()),
             pa.ListArray.from_arrays(np.arange(0, len(chunks) + 1, CHUNKS, dtype=np.int32), pa.array(chunks, pa.int64())),
-        ], names=["id", "n_shingles", "class_a", "class_b", "signature"])
+            pa.ListArray.from_arrays(np.arange(0, len(bins) + 1, PARITY_BINS // 64, dtype=np.int32), pa.array(bins, pa.int64())),
+        ], names=["id", "n_shingles", "class_a", "class_b", "signature", "parity"])
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
@@ -111,18 +126,37 @@ def _similar_pairs(pairs: pd.DataFrame, sets: pd.DataFrame, percent: int) -> pd.
 
 
 def _chunk_keys() -> Column:
-    """The keys of a signature: for every chunk, one without each position."""
-    return F.explode(F.expr("array(" + ", ".join(
+    """The keys of a signature, with their numbers: for every chunk, one
+    without each position."""
+    return F.posexplode(F.expr("array(" + ", ".join(
         f"xxhash64({chunk * CHUNK_WIDTH + lane}, signature[{chunk}] & ~shiftleft(32767L, {LANE_BITS * lane}))"
         for chunk in range(CHUNKS) for lane in range(CHUNK_WIDTH)) + ")"))
 
 
-def _comparable(percent: int) -> Column:
-    """Whether set sizes and signatures of rows ``l`` and ``r`` allow a link."""
+def _chunk_distance(chunk: int) -> str:
+    """In how many positions of a chunk the rows ``l`` and ``r`` differ."""
     # Adding 2^14 - 1 to a lane sets its free bit unless the lanes were equal.
     fill, free = (sum(bits << LANE_BITS * lane for lane in range(CHUNK_WIDTH)) for bits in (0x3FFF, 0x4000))
-    distance = " + ".join(f"bit_count(((l.signature[{chunk}] ^ r.signature[{chunk}]) + {fill}L) & {free}L)"
-                          for chunk in range(CHUNKS))
+    return f"bit_count(((l.signature[{chunk}] ^ r.signature[{chunk}]) + {fill}L) & {free}L)"
+
+
+def _first_shared_key() -> Column:
+    """Whether no key before that of row ``l`` is shared by ``l`` and ``r``."""
+    chunk = f"CAST(l.slot div {CHUNK_WIDTH} AS int)"
+    earlier = " AND ".join(f"({chunk} <= {number} OR {_chunk_distance(number)} > 1)" for number in range(CHUNKS - 1))
+    # Equal chunks share all of their keys, others the one without the difference.
+    return F.expr(f"(l.slot % {CHUNK_WIDTH} = 0 OR l.signature[{chunk}] <> r.signature[{chunk}]) AND {earlier}")
+
+
+def _few_odd_bins(percent: int) -> Column:
+    """Whether the parity sketches of rows ``l`` and ``r`` allow a link."""
+    differing = " + ".join(f"bit_count(l.parity[{k}] ^ r.parity[{k}])" for k in range(PARITY_BINS // 64))
+    return F.expr(f"({differing}) * {100 + percent} <= (l.n_shingles + r.n_shingles) * {100 - percent}")
+
+
+def _comparable(percent: int) -> Column:
+    """Whether set sizes and signatures of rows ``l`` and ``r`` allow a link."""
+    distance = " + ".join(map(_chunk_distance, range(CHUNKS)))
     return F.expr(f"least(l.n_shingles, r.n_shingles) * 100 >= greatest(l.n_shingles, r.n_shingles) * {percent} "
                   f"AND {distance} <= {MAX_DISTANCE}")
 
@@ -155,36 +189,40 @@ def near_duplicate_groups(texts: DataFrame, id_col: str = "doc_id", text_col: st
     rows = texts.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = saved(rows.mapInArrow(
         partial(_signature_rows, shingle_words=shingle_words),
-        "id long, n_shingles long, class_a long, class_b long, signature array<long>"))
+        "id long, n_shingles long, class_a long, class_b long, signature array<long>, parity array<long>"))
     classes = (signed.where("n_shingles > 0").groupBy("n_shingles", "class_a", "class_b")
-               .agg(F.min("id").alias("id"), F.min_by("signature", "id").alias("signature"), F.count("*").alias("members")))
+               .agg(F.min("id").alias("id"), F.min_by(F.struct("signature", "parity"), "id").alias("own"), F.count("*").alias("members"))
+               .select("n_shingles", "class_a", "class_b", "id", "own.*", "members"))
     classes = saved(classes)
-    keys = classes.select("id", _chunk_keys().alias("key"))
+    keys = classes.select("id", _chunk_keys().alias("slot", "key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    keys = saved(keys.join(shared, "key").select("key", "id"))
+    keys = saved(keys.join(shared, "key").select("key", "slot", "id"))
     candidates = keys.select("id").distinct()
     sets = saved(rows.join(candidates, "id", "left_semi")
                  .mapInArrow(partial(_set_rows, shingle_words=shingle_words), "id long, shingles binary"))
 
-    brief = classes.select("id", "n_shingles", "signature")
+    brief = classes.select("id", "n_shingles", "signature", "parity")
     pair = [F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")]
     links, groups = None, None
     for turn in range(PICK_ROUNDS + 1):
         open_keys = keys.withColumn("group_id", F.col("id"))
         if groups is not None:
             open_keys = (keys.join(groups, "id", "left")
-                         .select("key", "id", F.coalesce("group_id", "id").alias("group_id")))
+                         .select("key", "slot", "id", F.coalesce("group_id", "id").alias("group_id")))
             mixed = (open_keys.groupBy("key").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
                      .where("low < high").select("key"))
             open_keys = open_keys.join(mixed, "key", "left_semi")
-        rows_by_key = saved(open_keys.join(brief, "id"))
-        others = rows_by_key
-        if turn < PICK_ROUNDS:
+        picking = turn < PICK_ROUNDS
+        rows_by_key = saved(open_keys.join(brief.drop("parity") if picking else brief, "id"))
+        others, possible = rows_by_key, _comparable(percent)
+        if picking:
             order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
             others = (rows_by_key.groupBy("key").agg(F.min_by(F.struct("id", "group_id", "n_shingles", "signature"), order).alias("pick"))
                       .select("key", "pick.*"))
-        apart = "l.group_id <> r.group_id" if turn < PICK_ROUNDS else "l.group_id < r.group_id"
-        pairs = (rows_by_key.alias("l").join(others.alias("r"), (F.col("l.key") == F.col("r.key")) & F.expr(apart) & _comparable(percent))
+        else:
+            possible = possible & _first_shared_key() & _few_odd_bins(percent)
+        apart = "l.group_id <> r.group_id" if picking else "l.group_id < r.group_id"
+        pairs = (rows_by_key.alias("l").join(others.alias("r"), (F.col("l.key") == F.col("r.key")) & F.expr(apart) & possible)
                  .select(*pair))
         found = saved(_confirmed(pairs, sets, percent))
         links = found if links is None else links.union(found)
@@ -193,7 +231,7 @@ def near_duplicate_groups(texts: DataFrame, id_col: str = "doc_id", text_col: st
 
     merged = classes.where("members > 1").select("n_shingles", "class_a", "class_b", F.col("id").alias("first_id"))
     component = F.coalesce("group_id", "first_id", "id")
-    return (signed.drop("signature").join(merged, ["n_shingles", "class_a", "class_b"], "left")
+    return (signed.drop("signature", "parity").join(merged, ["n_shingles", "class_a", "class_b"], "left")
             .withColumn("first_id", F.coalesce("first_id", "id"))
             .join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
