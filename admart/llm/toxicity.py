@@ -144,7 +144,7 @@ def _hashed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         own = [_bucket(words[a:b]).astype(np.uint16).tobytes()
                for _, bounds, words, _ in hashed_words(batch.column("text")) for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), batch.column("toxic"), batch.column("lang")], names=["words", "toxic", "lang"])
+        yield pa.RecordBatch.from_arrays([pa.array(own, pa.binary()), *batch.columns[1:]], names=["words", *batch.schema.names[1:]])
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", lang_col: str = "lang",
@@ -156,8 +156,10 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     with the best F1; the others share one.  Unlabelled rows are ignored;
     without any label every text scores low."""
     rows = labelled.select(F.coalesce(text_col, F.lit("")).alias("text"), F.col(label_col).cast("int").alias("toxic"), F.col(lang_col).alias("lang")).where("toxic IS NOT NULL")
-    sample = (rows.withColumn("order", F.xxhash64("text")).orderBy("order", "toxic", "lang").limit(max_rows)
-              .select("text", "toxic", "lang").mapInArrow(_hashed_rows, "words binary, toxic int, lang string").toArrow())
+    # Words are hashed before rows are picked, so that no text is shuffled.
+    sample = (rows.withColumn("order", F.xxhash64("text"))
+              .mapInArrow(_hashed_rows, "words binary, toxic int, lang string, order long")
+              .orderBy("order", "toxic", "lang").limit(max_rows).toArrow())
     texts = [np.frombuffer(x.as_buffer(), np.uint16).astype(np.int64) for x in sample.column("words")]
     labels, langs = np.array(sample.column("toxic").to_pylist(), np.float64), np.array(sample.column("lang").to_pylist(), object)
     held = np.arange(len(texts)) % 4 == 3
@@ -196,11 +198,15 @@ def score_toxicity(texts: DataFrame, model: ToxicityModel, text_col: str = "text
     return scored.withColumn("is_toxic", F.col("toxicity") >= threshold)
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
+def labelled_documents(spark: SparkSession, folder: str, max_labels: int = 40_000) -> DataFrame:
     """The documents with a toxicity label that training may see: those whose
-    id has a checksum outside one of four classes."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out("doc_id"))
-    return read_table(spark, folder, "documents").select("doc_id", "text", "lang").join(labels, "doc_id")
+    id has a checksum outside one of four classes.
+
+    At most ``max_labels`` labels are used, picked by the hash of the id.  They
+    are sent to the documents, as few ids are smaller than the texts."""
+    labels = (read_table(spark, folder, "labels").select("doc_id", "toxic").where("toxic IS NOT NULL").where(~held_out("doc_id"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(max_labels))
+    return read_table(spark, folder, "documents").select("doc_id", "text", "lang").join(F.broadcast(labels), "doc_id")
 
 
 def held_out(id_col: str) -> Column:
