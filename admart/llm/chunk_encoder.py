@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _JOINED_WORDS = 512
@@ -29,10 +31,11 @@ class _Codes(dict):
 
 class ChunkEncoder:
     """``space_mark`` is the character that stands for a space in the
-    vocabulary.  The memory is emptied when it holds ``max_parts`` parts."""
+    vocabulary.  With ``opening_space``, a space is put before each text that
+    is not empty.  The memory is emptied when it holds ``max_parts`` parts."""
 
-    def __init__(self, tokenizer: Tokenizer, space_mark: str, max_parts: int = 1_000_000) -> None:
-        self.tokenizer, self.max_parts = tokenizer, max_parts
+    def __init__(self, tokenizer: Tokenizer, space_mark: str, opening_space: bool = False, max_parts: int = 1_000_000) -> None:
+        self.tokenizer, self.opening_space, self.max_parts = tokenizer, opening_space, max_parts
         self.space = re.compile(rf"[\s{space_mark}]")
         self.cut = re.compile(rf"(?<=[^\s{space_mark}]) (?=[^\s{space_mark}])")
         vocabulary = tokenizer.get_vocab()
@@ -44,6 +47,8 @@ class ChunkEncoder:
         self.codes = _Codes()
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(1, np.int64)
+        # Whether a part is empty or has white space at its start or end.
+        self.loose = np.zeros((0, 2), bool)
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -52,7 +57,12 @@ class ChunkEncoder:
         """Encode the new parts, most of them many at a time: the tokens that
         open with a space tell where each part begins."""
         new, self.codes.new = self.codes.new, []
-        plain = [not self.space.search(part) for part in new]
+        plain = [part != "" and not self.space.search(part) for part in new]
+        loose = np.zeros((len(new), 2), bool)
+        for k, part in enumerate(new):
+            if not plain[k]:
+                loose[k] = [not part or bool(self.space.match(end)) for end in (part[:1], part[-1:])]
+        self.loose = np.concatenate((self.loose, loose))
         words = [part for part, is_plain in zip(new, plain) if is_plain]
         joined = self._encode([" " + " ".join(words[i:i + _JOINED_WORDS]) for i in range(0, len(words), _JOINED_WORDS)])
         flat = np.concatenate(joined) if joined else np.zeros(0, np.uint32)
@@ -72,20 +82,39 @@ class ChunkEncoder:
         self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(sizes))
         self.ids = np.concatenate((self.ids, own))
 
+    def _codes_of(self, parts: list[str]) -> np.ndarray:
+        codes = np.fromiter(map(self.codes.__getitem__, parts), np.int64, len(parts))
+        if self.codes.new:
+            self._learn()
+        return codes
+
+    def _ids_of(self, codes: np.ndarray) -> np.ndarray:
+        begin, size = self.starts[codes], self.starts[codes + 1] - self.starts[codes]
+        return self.ids[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
         if len(self.codes) > self.max_parts:
             self.forget()
-        parts = [self.cut.split(text) for text in texts]
-        firsts = self._encode([own[0] for own in parts])
-        codes = [np.fromiter(map(self.codes.__getitem__, own[1:]), np.int64, len(own) - 1) for own in parts]
-        if self.codes.new:
-            self._learn()
-        counts, pieces = [], []
-        for first, own in zip(firsts, codes):
-            begin, size = self.starts[own], self.starts[own + 1] - self.starts[own]
-            total = int(size.sum())
-            at = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(total)
-            pieces += [first, self.ids[at]]
-            counts.append(len(first) + total)
-        return (np.concatenate(pieces) if pieces else np.zeros(0, np.uint32)), np.array(counts, np.int64)
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        distinct = split.values.dictionary_encode()
+        codes = self._codes_of(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
+        bounds = split.offsets.to_numpy()
+        # Texts with a space next to other white space are cut with more care.
+        unsafe = np.append(self.loose[codes[:-1], 1] | self.loose[codes[1:], 0], False)
+        unsafe[bounds[1:] - 1] = self.opening_space & self.loose[codes[bounds[:-1]], 0]
+        careful = np.add.reduceat(unsafe, bounds[:-1], dtype=np.int64) > 0 if texts else ()
+        firsts, rests = [], []
+        for text, is_careful, begin, end in zip(texts, careful, bounds[:-1].tolist(), bounds[1:].tolist()):
+            if is_careful:
+                first, *parts = self.cut.split(" " + text if self.opening_space and text else text)
+                firsts.append(first)
+                rests.append(self._codes_of(parts))
+            elif self.opening_space:
+                firsts.append("")
+                rests.append(codes[begin:end])
+            else:
+                firsts.append(text.split(" ", 1)[0])
+                rests.append(codes[begin + 1:end])
+        pieces = [np.concatenate((first, self._ids_of(rest))) for first, rest in zip(self._encode(firsts), rests)]
+        return np.concatenate([np.zeros(0, np.uint32), *pieces]), np.array([len(own) for own in pieces], np.int64)

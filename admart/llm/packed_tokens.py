@@ -31,6 +31,8 @@ SLOTS = [(60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (
 ESCAPE = (1 << SLOTS[-1][1]) - 1
 BLOCK_IDS = 1024
 GROUP_CHARS = 4_000_000
+# How many bits each number up to the escape mark needs.
+_BITS = np.ceil(np.log2(np.arange(ESCAPE + 1) + 1)).astype(np.uint8)
 FILE_SCHEMA = ("part int, group_no int, doc_ids array<long>, counts array<long>, words binary, "
                "block_words binary, escapes binary, block_escapes binary")
 
@@ -45,9 +47,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     padded[:len(ids)] = ids
     escaped = padded >= ESCAPE
     table[:, :BLOCK_IDS] = np.where(escaped, ESCAPE, padded).reshape(blocks, BLOCK_IDS)
-    bits = np.zeros(table.shape, np.uint8)
-    for limit in range(SLOTS[-1][1]):
-        bits += table >= (1 << limit)
+    bits = _BITS[table]
     # The widest id among the next n, for each slot count n.
     choice = np.full(table.shape, len(SLOTS) - 1, np.uint8)
     widest, span = bits, 1

@@ -34,12 +34,12 @@ def _tools(model_file: str) -> tuple[Tokenizer, ChunkEncoder | None]:
     parts = build_tokenizer(model)
     from tokenizers import normalizers
     parts.normalizer = normalizers.Replace(" ", MARK)
-    return tokenizer, ChunkEncoder(parts, MARK)
+    return tokenizer, ChunkEncoder(parts, MARK, opening_space=True)
 
 
 def _encoded(texts: list[str], tokenizer: Tokenizer, encoder: ChunkEncoder | None) -> tuple[np.ndarray, np.ndarray]:
     if encoder:
-        return encoder.encode([" " + text if text else "" for text in texts])
+        return encoder.encode(texts)
     found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     return np.array([i for ids in found for i in ids], np.uint32), np.array([len(ids) for ids in found], np.int64)
 
