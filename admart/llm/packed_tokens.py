@@ -8,6 +8,7 @@ blocks are packed and unpacked side by side with array operations.
 
 A token file is a Parquet file of row groups of documents: their ids, token
 counts and packed tokens.  Files follow each other in ascending document order.
+An index beside them says how many ids come before each row group.
 """
 
 from __future__ import annotations
@@ -140,7 +141,15 @@ def write_token_files(texts: DataFrame, path: str, tokenizer_file: str, id_col:
     (texts.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(partial(_file_rows, tokenizer_file=tokenizer_file, end_id=end_id), FILE_SCHEMA)
-     .write.parquet(path))
+     .write.parquet(f"{path}/ids"))
+    groups = (texts.sparkSession.read.schema(FILE_SCHEMA).parquet(f"{path}/ids")
+              .select("part", "group_no", F.expr("aggregate(counts, 0L, (a, x) -> a + x)").alias("size")))
+    # Running totals within each file, then over the files: one row for each.
+    parts = groups.groupBy("part").agg(F.sum("size").alias("part_size"))
+    parts = parts.select("part", (F.sum("part_size").over(Window.orderBy("part")) - F.col("part_size")).alias("part_start"))
+    (groups.withColumn("before", F.sum("size").over(Window.partitionBy("part").orderBy("group_no")) - F.col("size"))
+     .join(parts, "part").select("part", "group_no", (F.col("before") + F.col("part_start")).alias("group_start"))
+     .write.parquet(f"{path}/index"))
 
 
 def _document_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,26 +160,19 @@ def _document_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                          np.frombuffer(row["escapes"], np.uint32), int(counts.sum()))
             ends = np.cumsum(counts)
             own = [ids[end - count:end].tobytes() for end, count in zip(ends.tolist(), counts.tolist())]
-            size = len(own)
             yield pa.RecordBatch.from_arrays([
-                pa.array([row["part"]] * size, pa.int32()), pa.array([row["group_no"]] * size, pa.int32()),
-                pa.array(row["doc_ids"], pa.int64()), pa.array(ends - counts), pa.array(counts), pa.array(own, pa.binary())],
-                names=["part", "group_no", "doc_id", "offset", "n_tokens", "ids"])
+                pa.array(row["doc_ids"], pa.int64()), pa.array(row["group_start"] + ends - counts), pa.array(counts),
+                pa.array(own, pa.binary())], names=["doc_id", "start", "n_tokens", "ids"])
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Read token files back: ``doc_id``, ``start`` (ids of all documents
     before it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit)."""
-    files = spark.read.schema(FILE_SCHEMA).parquet(path)
-    groups = files.select("part", "group_no", F.expr("aggregate(counts, 0L, (a, x) -> a + x)").alias("size"))
-    # Running totals within each file, then over the files: one row for each.
-    parts = groups.groupBy("part").agg(F.sum("size").alias("part_size"))
-    parts = parts.select("part", (F.sum("part_size").over(Window.orderBy("part")) - F.col("part_size")).alias("part_start"))
-    starts = (groups.withColumn("before", F.sum("size").over(Window.partitionBy("part").orderBy("group_no")) - F.col("size"))
-              .join(parts, "part").select("part", "group_no", (F.col("before") + F.col("part_start")).alias("group_start")))
-    documents = files.mapInArrow(_document_rows, "part int, group_no int, doc_id long, offset long, n_tokens long, ids binary")
-    return (documents.join(starts, ["part", "group_no"])
-            .select("doc_id", (F.col("group_start") + F.col("offset")).alias("start"), "n_tokens", "ids"))
+    # The index is a written table, so Spark knows whether it is small enough
+    # to be sent to all tasks; if not, packed ids move, not unpacked ones.
+    index = spark.read.schema("part int, group_no int, group_start long").parquet(f"{path}/index")
+    return (spark.read.schema(FILE_SCHEMA).parquet(f"{path}/ids").join(index, ["part", "group_no"])
+            .mapInArrow(_document_rows, "doc_id long, start long, n_tokens long, ids binary"))
 
 
 def write_and_index_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
