@@ -1,15 +1,15 @@
-"""Near-duplicate embeddings by NN-descent on a neighbour graph.
-
-1. Random hyperplanes deal the vectors into small cells, several times over;
-   the closest vectors of each cell start every vector's neighbour list.
-2. Neighbours of a vector are compared with each other, and those closer than
-   what a list holds go into it; repeated for some rounds.
-3. Edges at or above the similarity threshold are links.  Where a list is full
-   of links there are more than it can hold: its group is then compared as a
-   whole, in blocks, to count every member's links.
-
-Groups that are compared are split into blocks of bounded size, so a dense
-region is spread over many tasks.
+"""Near-duplicate embeddings by random hyperplanes and exact comparison.
+
+1. Copies of a vector are searched as one vector that counts several times.
+2. Random hyperplanes deal the vectors into cells, several times over.  How
+   often depends on the number of planes alone: each link has both ends in one
+   cell at least once with a probability of 1 - ``MISS_RATE`` or more, however
+   many vectors lie close together.
+3. All vectors of a cell are compared.  A link counts in the first deal that has
+   both ends in one cell, so links are added up without being listed.
+
+Large cells are compared in pairs of blocks, so a dense region is spread over
+many tasks and loses no link.
 """
 
 from __future__ import annotations
@@ -25,9 +25,7 @@ from pyspark.sql import functions as F
 
 from admart.llm.common import linked_groups, read_table, saved
 
-NEIGHBOURS, ROUNDS, CELL, BLOCK = 10, 2, 128, 512
-MISS_RATE = 0.05
-EDGES = "id long, other long, similarity double"
+CELL, MISS_RATE = 2048, 0.001
 
 
 def _unit(vectors: pa.ListArray) -> np.ndarray:
@@ -38,60 +36,53 @@ def _unit(vectors: pa.ListArray) -> np.ndarray:
 
 def _cell_rows(batches: Iterator[pa.RecordBatch], deals: int, bits: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors, codes = batch.column(1), np.zeros((len(batch), deals), np.int64)
+        vectors, codes = batch.column(1), np.zeros((len(batch), deals), np.int32)
         sizes = np.diff(vectors.offsets.to_numpy())
         for size in np.unique(sizes):
             own = np.flatnonzero(sizes == size)
             planes = np.random.default_rng(int(size)).normal(size=(int(size), deals * bits))
             sides = (_unit(vectors.take(pa.array(own))) @ planes > 0).reshape(len(own), deals, bits)
             codes[own] = (sides * (1 << np.arange(bits))).sum(axis=2)
-        yield pa.RecordBatch.from_arrays([batch.column(0), vectors, pa.array(codes.tolist(), pa.list_(pa.int64()))], names=["id", "vector", "cells"])
-
-
-def _closer_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the members of each group, the group's vectors that are closer than
-    the member's worst neighbour so far."""
-    for batch in batches:
-        found: list[tuple[np.ndarray, ...]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        for group in batch.column(0):
-            members = group.values
-            ids, floors, units = members.field("id").to_numpy(), members.field("floor").to_numpy(), _unit(members.field("vector"))
-            alike = units @ units.T
-            alike[ids[:, None] == ids] = -2
-            best = np.argpartition(-alike, min(NEIGHBOURS, len(ids)) - 1, axis=1)[:, :NEIGHBOURS]
-            rows = np.repeat(np.arange(len(ids)), best.shape[1])
-            value = alike[rows, best.reshape(-1)]
-            keep = (value > floors[rows]) & (value > -2)
-            found.append((ids[rows[keep]], ids[best.reshape(-1)[keep]], value[keep]))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["id", "other", "similarity"])
-
-
-def _count_rows(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    """Links of each member of two blocks with the members of the other one."""
+        cells = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1, dtype=np.int32) * deals), pa.array(codes.reshape(-1)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), vectors, batch.column(2), cells], names=["id", "vector", "copies", "cells"])
+
+
+def _lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``size`` places, the lowest one reachable over the links."""
+    lowest = np.arange(size)
+    while True:
+        low = np.minimum(lowest[left], lowest[right])
+        new = lowest.copy()
+        np.minimum.at(new, left, low)
+        np.minimum.at(new, right, low)
+        new = new[new]
+        if (new == lowest).all():
+            return lowest
+        lowest = new
+
+
+def _link_rows(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """For each member of two blocks of a cell that has links in no earlier deal:
+    their number, and a member that is reachable over them."""
     for batch in batches:
-        ids, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for group, one, two in zip(batch.column("members"), batch.column("one").to_pylist(), batch.column("two").to_pylist()):
+        found = [(np.zeros(0, np.int64),) * 3]
+        for group, deal, one, two in zip(batch.column("members"), *(batch.column(c).to_pylist() for c in ("deal", "one", "two"))):
             members = group.values
-            own, block, units = members.field("id").to_numpy(), members.field("block").to_numpy(), _unit(members.field("vector"))
-            linked = (units @ units.T >= threshold) & (own[:, None] != own)
-            if one != two:
-                linked &= block[:, None] != block
-            ids.append(own)
-            counts.append(linked.sum(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(counts))], names=["id", "n"])
-
-
-def _split(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """Number blocks of about ``size`` rows within each key."""
-    blocks = rows.groupBy(*keys).agg(F.ceil(F.count("*") / size).alias("blocks"))
-    return rows.join(blocks, keys).withColumn("block", F.pmod(F.xxhash64("id", *keys), "blocks"))
-
-
-def _improved(lists: DataFrame | None, groups: DataFrame) -> DataFrame:
-    found = groups.mapInArrow(_closer_rows, EDGES)
-    edges = found if lists is None else lists.union(found)
-    best = F.slice(F.sort_array(F.collect_set(F.struct("similarity", "other")), asc=False), 1, NEIGHBOURS)
-    return saved(edges.groupBy("id").agg(best.alias("best")).select("id", F.explode("best").alias("b")).select("id", "b.other", "b.similarity"))
+            ids, copies, block = (members.field(c).to_numpy() for c in ("id", "copies", "block"))
+            cells = members.field("cells").flatten().to_numpy().reshape(len(ids), -1)
+            units = _unit(members.field("vector"))
+            rows, others = np.flatnonzero(block == one), np.flatnonzero(block == two)
+            left, right = np.nonzero(units[rows] @ units[others].T >= threshold)
+            left, right = rows[left], others[right]
+            if one == two:
+                left, right = left[left < right], right[left < right]
+            for earlier in range(deal):
+                apart = cells[left, earlier] != cells[right, earlier]
+                left, right = left[apart], right[apart]
+            links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+            linked = np.flatnonzero(links)
+            found.append((ids[linked], ids[_lowest_reachable(len(ids), left, right)[linked]], links[linked].astype(np.int64)))
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["id", "other", "n"])
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", threshold: float = 0.9) -> DataFrame:
@@ -101,42 +92,34 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     (smallest id reachable over links) and ``kept`` (whether it is its own).
     Ids must be distinct integers.  Vectors that are null, empty or zero, or
     hold null or non-finite numbers, link with nothing; so do vectors of
-    different lengths.  Every link reported is exact; the share of links found
-    can be measured with ``link_recall``.
+    different lengths.  Every link reported is exact, and up to ``CELL``
+    vectors all links are found.  In larger tables a link at the threshold is
+    missed with a probability of ``MISS_RATE`` at most, a closer one more
+    rarely; ``link_recall`` measures the share found.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = saved(rows.where(F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False))))
-    bits = max(math.ceil(math.log2(max(usable.count(), 1) / CELL)), 1)
+    usable = rows.where(F.coalesce(finite & F.exists("vector", lambda x: x != 0), F.lit(False)))
+    distinct = saved(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).select("id", "vector", "copies"))
+    bits = max(math.ceil(math.log2(max(distinct.count(), 1) / CELL)), 0)
     together = (1 - math.acos(threshold) / math.pi) ** bits
-    deals = math.ceil(math.log(MISS_RATE) / math.log(1 - together))
-    dealt = (usable.mapInArrow(partial(_cell_rows, deals=deals, bits=bits), f"id long, vector {usable.schema['vector'].dataType.simpleString()}, cells array<long>")
-             .select("id", "vector", F.size("vector").alias("length"), F.posexplode("cells").alias("deal", "cell")))
-    member = F.struct("id", "vector", F.lit(-2.0).alias("floor"))
-    cells = _split(dealt, ["length", "deal", "cell"], 2 * CELL).groupBy("length", "deal", "cell", "block").agg(F.collect_list(member).alias("members"))
-    lists = _improved(None, cells.select("members"))
-    for _ in range(ROUNDS):
-        floors = lists.groupBy("id").agg(F.when(F.count("*") >= NEIGHBOURS, F.min("similarity")).otherwise(-2.0).alias("floor"))
-        known = usable.join(floors, "id")
-        around = lists.select("id", "other").union(lists.select("other", "id")).distinct().toDF("centre", "id")
-        around = _split(around, ["centre"], 4 * NEIGHBOURS).join(known, "id")
-        groups = around.groupBy("centre", "block").agg(F.collect_list(F.struct("id", "vector", "floor")).alias("members"))
-        lists = _improved(lists, groups.select("members"))
-
-    links = lists.where(F.col("similarity") >= threshold)
-    both = links.select("id", "other").union(links.select("other", "id")).distinct()
+    deals = math.ceil(math.log(MISS_RATE) / math.log(1 - together)) if together < 1 else 1
+    dealt = saved(distinct.mapInArrow(partial(_cell_rows, deals=deals, bits=bits), f"id long, vector {distinct.schema['vector'].dataType.simpleString()}, copies long, cells array<int>"))
+    cell = [F.size("vector").alias("length"), F.posexplode("cells").alias("deal", "cell")]
+    keys = ["length", "deal", "cell"]
+    large = dealt.select(*cell).groupBy(*keys).agg(F.ceil(F.count("*") / (2 * CELL)).alias("blocks")).where("blocks > 1")
+    placed = (dealt.select("*", *cell).join(F.broadcast(large), keys, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+              .withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+    compared = (placed.groupBy(*keys, F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"))
+                .agg(F.collect_list(F.struct("id", "vector", "copies", "cells", "block")).alias("members")).select("deal", "one", "two", "members"))
+    links = saved(compared.mapInArrow(partial(_link_rows, threshold=threshold), "id long, other long, n long"))
     groups = linked_groups(links.select(F.col("id").alias("a"), F.col("other").alias("b")))
-    full = links.groupBy("id").agg(F.count("*").alias("n")).where(F.col("n") >= NEIGHBOURS)
-    dense = groups.join(full, "id").select("group_id").distinct()
-    members = _split(groups.join(dense, "group_id"), ["group_id"], BLOCK).join(usable, "id")
-    paired = members.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    compared = (paired.groupBy("group_id", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"))
-                .agg(F.collect_list(F.struct("id", "vector", "block")).alias("members")).select("one", "two", "members"))
-    exact = compared.mapInArrow(partial(_count_rows, threshold=threshold), "id long, n long").groupBy("id").agg(F.sum("n").alias("all_links"))
-    counted = both.groupBy("id").agg(F.count("*").alias("listed"))
+    counted = links.groupBy("id").agg(F.sum("n").alias("n"))
+    found = (distinct.join(groups, "id", "left").join(counted, "id", "left")
+             .select("vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("group_id", "id").alias("group_id")))
     component = F.coalesce("group_id", "id")
-    return (rows.select("id").join(groups, "id", "left").join(counted, "id", "left").join(exact, "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("all_links", "listed", F.lit(0)).cast("long").alias("n_links"),
+    return (rows.join(found, "vector", "left")
+            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     component.alias("component_id"), (component == F.col("id")).alias("kept")))
 
 

@@ -31,6 +31,13 @@ def test_vector_links_equal_brute_force(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_copies_of_two_linked_vectors_are_one_group(spark):
+    one, two = np.eye(8)[0], 0.95 * np.eye(8)[0] + np.sqrt(1 - 0.95**2) * np.eye(8)[1]
+    rows = [(i, (one if i % 2 else two).tolist()) for i in range(40)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(39, 0)} and sum(r.kept for r in got) == 1
+
+
 def test_scores_prefer_the_corpus_word_order(spark):
     # A made-up language in which every word has a fixed successor most of the time.
     rng = random.Random(6)
