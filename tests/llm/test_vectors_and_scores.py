@@ -31,6 +31,13 @@ def test_vector_links_equal_brute_force(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def linked_pairs(vectors):
+    units = vectors.astype(np.float64) / np.linalg.norm(vectors.astype(np.float64), axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    np.fill_diagonal(linked, False)
+    return linked
+
+
 def test_copies_of_two_linked_vectors_are_one_group(spark):
     one, two = np.eye(8)[0], 0.95 * np.eye(8)[0] + np.sqrt(1 - 0.95**2) * np.eye(8)[1]
     rows = [(i, (one if i % 2 else two).tolist()) for i in range(40)]
@@ -38,6 +45,17 @@ def test_copies_of_two_linked_vectors_are_one_group(spark):
     assert {(r.n_links, r.component_id) for r in got} == {(39, 0)} and sum(r.kept for r in got) == 1
 
 
+def test_links_in_a_crowded_region_are_found(spark):
+    # A third of the vectors have cosines around 0.75 to each other, some pairs more than 0.9.
+    rng = np.random.default_rng(5)
+    crowd = rng.normal(size=32) + rng.normal(scale=0.58, size=(4000, 32))
+    vectors = np.concatenate((crowd, crowd[:1000] + rng.normal(scale=0.3, size=(1000, 32)), rng.normal(size=(7000, 32))))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = np.array([r.n_links for r in near_duplicate_vectors(table).orderBy("vec_id").collect()])
+    links = linked_pairs(vectors).sum(axis=1)
+    assert (got <= links).all() and got.sum() >= 0.998 * links.sum()
+
+
 def test_scores_prefer_the_corpus_word_order(spark):
     # A made-up language in which every word has a fixed successor most of the time.
     rng = random.Random(6)
