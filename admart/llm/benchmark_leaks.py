@@ -4,13 +4,15 @@ The distance of an item and a stretch of text is their word edit distance.  It
 is searched with the random walk of Chakraborty, Goldenberg and Koucky (CGK):
 two sequences walk over their words, each word deciding by a random bit whether
 to step on or to be read again, so that few edits become few differing places.
-Some places of the walk, sampled at random, make a key; items and stretches of
-their length that share a key under one of the repeated walks are compared
-exactly.
-
-Walks start only where a leak can be.  A stretch with at most d edits keeps all
-but 2 d of the item's word pairs, so stretches with fewer known pairs are left
-out; that loses nothing.
+Some places of the walk, sampled at random, make a key; where an item and a
+stretch of its length share a key under one of the repeated walks, the item is
+compared exactly with every place in and around the stretch, as inserted and
+dropped words make a place longer or shorter than the item.
+
+Walks start only where a leak can be.  A place with at most d edits keeps all but
+2 d of the item's word pairs, also where it is cut to the item's length: a word
+inserted costs one pair, and one more at the cut.  So stretches with fewer known
+pairs are left out; that loses nothing.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from admart.llm.common import read_table
 from admart.llm.words import hashed_words, mix
 
-WALKS, SAMPLED_PLACES = 16, 2
+WALKS, SAMPLED_PLACES = 32, 2
 PAIR_BITS = 22
 ITEMS_PER_PASS = 20_000
 WAITING_STRETCHES = 50_000
@@ -54,15 +56,30 @@ def _walk_keys(windows: np.ndarray, lengths: np.ndarray, walk: int) -> np.ndarra
     return key
 
 
-def word_edits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Word edit distance of each row of ``left`` and the same row of ``right``."""
-    steps = np.arange(right.shape[1] + 1)
-    row = np.broadcast_to(steps, (len(left), len(steps))).copy()
+def _edit_costs(left: np.ndarray, right: np.ndarray, first: np.ndarray, cost: int) -> np.ndarray:
+    """Lowest cost of turning each row of ``left`` into a part of the same row of
+    ``right``, by the part's end; ``first`` is what its start costs."""
+    cost = np.int32(cost)
+    steps = np.arange(right.shape[1] + 1, dtype=np.int32) * cost
+    row = np.broadcast_to(first.astype(np.int32), (len(left), len(steps))).copy()
     for i in range(left.shape[1]):
-        new = row + 1
-        new[:, 1:] = np.minimum(new[:, 1:], row[:, :-1] + (left[:, i:i + 1] != right))
+        new = row + cost
+        new[:, 1:] = np.minimum(new[:, 1:], row[:, :-1] + (left[:, i:i + 1] != right) * cost)
         row = np.minimum.accumulate(new - steps, axis=1) + steps
-    return row[:, -1]
+    return row
+
+
+def word_edits(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Word edit distance of each row of ``left`` and the same row of ``right``."""
+    return _edit_costs(left, right, np.arange(right.shape[1] + 1), 1)[:, -1]
+
+
+def closest_places(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edits and start of the place in each row of ``texts`` that is closest to
+    the same row of ``items``; the first start of equally close ones."""
+    # An edit costs more than any start, so the lowest cost holds both.
+    size = texts.shape[1] + 1
+    return np.divmod(_edit_costs(items, texts, np.arange(size), size).min(axis=1), size)
 
 
 class LeakFinder:
@@ -84,6 +101,8 @@ class LeakFinder:
         self.lengths = np.array([len(own) for own in own_words], np.int64)
         # One word more than the longest item: a finished walk rests there.
         self.width = int(self.lengths.max(initial=0)) + 1
+        # Words before and after a stretch that a place may take in.
+        self.margin = int(self.lengths.max(initial=0) * max_edits)
         self.items = np.zeros((len(own_words), self.width), np.uint64)
         for row, own in zip(self.items, own_words):
             row[:len(own)] = own
@@ -95,7 +114,8 @@ class LeakFinder:
 
     def stretches(self, words: np.ndarray, doc_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and lengths of all stretches of texts laid end to end that
-        hold enough word pairs of items of their length."""
+        hold enough word pairs of items of their length.  The last ones of a
+        text may reach beyond its end."""
         starts, lengths = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         slots = _pair_slots(words)
         hits = np.flatnonzero(self.known[slots] & (doc_of[:-1] == doc_of[1:]))
@@ -105,16 +125,21 @@ class LeakFinder:
             pairs = max(length - 1 - 2 * int(length * self.max_edits), 1)
             # From each run of as many pairs as needed, all stretches around it.
             first, last = own[:max(len(own) - pairs + 1, 0)], own[pairs - 1:]
-            low = np.maximum(last - length + 2, 0)
-            count = np.maximum(np.minimum(first, len(words) - length) - low + 1, 0)
+            within = doc_of[first] == doc_of[last]
+            first, last = first[within], last[within]
+            low = np.maximum(last - length + 2, np.searchsorted(doc_of, doc_of[first]))
+            count = np.maximum(first - low + 1, 0)
             found = np.unique(np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum()))
-            found = found[doc_of[found] == doc_of[found + length - 1]]
             starts.append(found)
             lengths.append(np.full(len(found), length))
         return np.concatenate(starts), np.concatenate(lengths)
 
-    def match(self, windows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(row, item, edits) of the stretches that are close to an item."""
+    def match(self, around: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(row, item, edits, start) of the places close to an item; ``around``
+        holds stretches with ``margin`` words on either side, and starts count
+        from the stretch's."""
+        windows = around[:, self.margin:self.margin + self.width].copy()
+        windows[np.arange(self.width) >= lengths[:, None]] = 0
         pairs = []
         for walk, (keys, order) in enumerate(self.keys):
             found = _walk_keys(windows, lengths, walk)
@@ -125,13 +150,15 @@ class LeakFinder:
         row, item = np.divmod(np.unique(np.concatenate(pairs)), max(len(self.ids), 1))
         same = lengths[row] == self.lengths[item]
         row, item = row[same], item[same]
-        edits = np.zeros(len(row), np.int64)
-        for length in np.unique(lengths[row]):
-            own = np.flatnonzero(lengths[row] == length)
-            for part in np.array_split(own, len(own) // 20_000 + 1):
-                edits[part] = word_edits(windows[row[part], :length], self.items[item[part], :length])
+        edits, starts = np.zeros(len(row), np.int64), np.zeros(len(row), np.int64)
+        for length in np.unique(lengths[row]).tolist():
+            own, margin = np.flatnonzero(lengths[row] == length), int(length * self.max_edits)
+            reach = slice(self.margin - margin, self.margin + length + margin)
+            for part in np.array_split(own, len(own) // 5_000 + 1):
+                edits[part], starts[part] = closest_places(self.items[item[part], :length], around[row[part], reach])
+            starts[own] -= margin
         close = edits <= (lengths[row] * self.max_edits).astype(np.int64)
-        return row[close], item[close], edits[close]
+        return row[close], item[close], edits[close], starts[close]
 
 
 def _leak_rows(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]], max_edits: float, min_words: int) -> Iterator[pa.RecordBatch]:
@@ -141,21 +168,21 @@ def _leak_rows(batches: Iterator[pa.RecordBatch], items: list[tuple[int, str]],
         waiting: list[tuple[np.ndarray, ...]] = []
 
         def compare() -> None:
-            docs, starts, lengths, windows = (np.concatenate(x) for x in zip(*waiting))
+            docs, starts, lengths, around = (np.concatenate(x) for x in zip(*waiting))
             waiting.clear()
-            for row, item, edits in zip(*(x.tolist() for x in finder.match(windows, lengths))):
-                key, found = (int(docs[row]), item), (edits, int(starts[row]))
+            for row, item, edits, start in zip(*(x.tolist() for x in finder.match(around, lengths))):
+                key, found = (int(docs[row]), item), (edits, max(int(starts[row]) + start, 0))
                 best[key] = min(found, best.get(key, found))
 
         for first, bounds, words, _ in hashed_words(batch.column(1)):
             doc_of = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
             starts, lengths = finder.stretches(words, doc_of)
-            padded = np.append(words, np.zeros(finder.width, np.uint64))
+            reach = np.arange(-finder.margin, finder.width + finder.margin)
             for part in np.array_split(np.arange(len(starts)), len(starts) // WAITING_STRETCHES + 1):
                 own, size = starts[part], lengths[part]
-                windows = padded[own[:, None] + np.arange(finder.width)]
-                windows[np.arange(finder.width) >= size[:, None]] = 0
-                waiting.append((first + doc_of[own], own - bounds[doc_of[own]], size, windows))
+                at, doc = own[:, None] + reach, doc_of[own]
+                inside = (at >= bounds[doc][:, None]) & (at < bounds[doc + 1][:, None])
+                waiting.append((first + doc, own - bounds[doc], size, np.where(inside, words[np.where(inside, at, 0)], np.uint64(0))))
                 if sum(len(x[0]) for x in waiting) >= WAITING_STRETCHES:
                     compare()
         if waiting:

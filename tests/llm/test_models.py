@@ -44,6 +44,25 @@ def test_leaks_with_edits_are_found_and_clean_texts_are_not(spark):
     assert find_benchmark_leaks(texts, asked.limit(0)).count() == find_benchmark_leaks(texts.limit(0), asked).count() == 0
 
 
+def test_leaks_with_inserted_and_dropped_words_are_found(spark):
+    # Items and changes are made up for the test; every second text is a changed item alone.
+    rng = random.Random(8)
+    items = {i: invented_words(rng, 38) for i in range(80)}
+    docs = []
+    for item, words in items.items():
+        own = list(words)
+        for _ in range(6):
+            if item % 4 < 2:
+                del own[rng.randrange(len(own))]
+            else:
+                own.insert(rng.randrange(1, len(own)), "added")
+        docs.append((item, " ".join(own if item % 2 else invented_words(rng, 50) + own + invented_words(rng, 50))))
+    texts = spark.createDataFrame(docs, "doc_id long, text string")
+    found = find_benchmark_leaks(texts, spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id and r.edits <= 6 for r in found) and len(found) >= 0.95 * len(items)
+    assert all(abs(r.start_word - (0 if r.doc_id % 2 else 50)) <= 3 for r in found)
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Texts and insults are made up for the test.
     rng = random.Random(4)
