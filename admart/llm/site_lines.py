@@ -8,34 +8,51 @@ from pyspark.sql import functions as F
 from admart.llm.common import read_table
 
 HOST_SHARES = 64
+SAMPLES = 8
 
 
-def drop_boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col: str = "text", max_ratio: float = 0.1,
-                           min_pages: int = 5, max_share: float = 0.5) -> DataFrame:
+def drop_boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col: str = "text", max_ratio: float = 0.01,
+                           min_pages: int = 5, long_line: int = 200, max_long_ratio: float = 0.001, min_variety: float = 0.2) -> DataFrame:
     """Drop lines that stand on more than ``max_ratio`` of their host's pages,
-    and on ``min_pages`` of them at least.
+    and on ``min_pages`` of them at least.  For lines of ``long_line``
+    characters, which hardly recur by chance, ``max_long_ratio`` holds.
 
     All rows and columns stay; ``text_col`` loses the lines, and ``n_lines``
     and ``n_dropped_lines`` are added (replacing columns of these names).
     White space around a line does not count, and blank lines always stay.
-    Pages without a host are one host.  A page that would lose more than
-    ``max_share`` of its characters is a copy of other pages rather than
-    framed by their boilerplate; it stays whole, for a near-duplicate search.
+    Pages without a host are one host.
 
-    Only hashes of lines are shuffled, after counting within each task.  A host
-    has at most (lines on an average page / ``max_ratio``) such lines, however
-    many pages it has, so they fit in a row beside its pages.
+    Copied pages keep their text, for a near-duplicate search: equal pages
+    count once, and a line stays if its pages are near copies of each other.
+    That shows in word triples sampled from each page by their hash, which near
+    copies share: beyond the first page's, less than ``min_variety`` are new.
+
+    Only hashes of lines are shuffled to count them.  A host has at most (lines
+    on an average page / the ratio) such lines, however many pages it has, so
+    they fit in a row beside its pages.
     """
     pages = pages.drop("n_lines", "n_dropped_lines")
     line_hash = lambda line: F.xxhash64(F.trim(line))
     host = F.coalesce(F.col(host_col).cast("string"), F.lit(""))
     keyed = pages.withColumn("__host", host)
-    lines = (keyed.select("__host", F.explode(F.array_distinct(F.transform(F.filter(
-        F.split(text_col, "\n"), lambda line: F.trim(line) != ""), line_hash))).alias("line"))
-        .groupBy("__host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
-    totals = keyed.groupBy("__host").agg(F.count("*").alias("n_pages"))
-    frequent = (lines.join(totals, "__host").where(F.col("n") > F.col("n_pages") * max_ratio)
-                .groupBy("__host").agg(F.collect_list("line").alias("__frequent")))
+    words = F.split(F.trim(text_col), r"\s+")
+    hashed = (keyed.select("__host", F.col(text_col).alias("text"), words.alias("words"))
+              .select("__host", "text", F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))).alias("triples"))
+              .select("__host", "text", F.slice(F.sort_array(F.array_distinct("triples")), 1, SAMPLES).alias("samples")))
+    lines = (hashed.select("__host", F.xxhash64("text").alias("page"), "samples", F.explode(F.transform(
+        F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""),
+        lambda line: F.struct(line_hash(line).alias("line"), (F.length(F.trim(line)) >= long_line).alias("long")))).alias("l"))
+        .select("__host", "l.line", "l.long", "page", "samples").distinct())
+    totals = keyed.select("__host", F.xxhash64(text_col).alias("page")).distinct().groupBy("__host").agg(F.count("*").alias("n_pages"))
+    ratio = F.when(F.col("long"), max_long_ratio).otherwise(max_ratio)
+    common = (lines.groupBy("__host", "line", "long").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
+              .join(totals, "__host").where(F.col("n") > F.col("n_pages") * ratio).select("__host", "line", "n"))
+    first = F.sum("times") / F.col("n")
+    varied = (lines.join(common, ["__host", "line"]).select("__host", "line", "n", F.explode("samples").alias("sample"))
+              .groupBy("__host", "line", "n", "sample").agg(F.count("*").alias("times"))
+              .groupBy("__host", "line", "n").agg((F.count("*") - first).alias("new"), (F.sum("times") - first).alias("all"))
+              .where(F.col("new") >= F.col("all") * min_variety))
+    frequent = varied.groupBy("__host").agg(F.collect_list("line").alias("__frequent"))
     split = F.split(F.coalesce(text_col, F.lit("")), "\n")
     kept = F.when(F.col("__frequent").isNull(), F.col("__lines")).otherwise(F.filter(
         "__lines", lambda line: (F.trim(line) == "") | ~F.array_contains("__frequent", line_hash(line))))
@@ -45,8 +62,7 @@ def drop_boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col:
     shared = keyed.withColumn("__share", F.pmod(F.xxhash64(text_col), F.lit(HOST_SHARES).cast("long")))
     joined = shared.join(frequent, ["__host", "__share"], "left").withColumn("__lines", split).withColumn("__kept", kept)
     shortened = F.array_join("__kept", "\n")
-    whole = F.length(shortened) < F.length(text_col) * (1 - max_share)
-    dropped = F.when(whole, 0).otherwise(F.size("__lines") - F.size("__kept"))
+    dropped = F.size("__lines") - F.size("__kept")
     out = {text_col: F.when(F.coalesce(dropped, F.lit(0)) == 0, F.col(text_col)).otherwise(shortened)}
     return joined.select(*(out.get(c, F.col(f"`{c}`")).alias(c) for c in pages.columns),
                          F.when(F.col(text_col).isNull(), 0).otherwise(F.size("__lines")).alias("n_lines"),
