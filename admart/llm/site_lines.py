@@ -37,7 +37,8 @@ def drop_boilerplate_lines(pages: DataFrame, host_col: str = "source", text_col:
     keyed = pages.withColumn("__host", host)
     words = F.split(F.trim(text_col), r"\s+")
     hashed = (keyed.select("__host", F.col(text_col).alias("text"), words.alias("words"))
-              .select("__host", "text", F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2))).alias("triples"))
+              .select("__host", "text", F.transform(F.arrays_zip("words", F.expr("slice(words, 2, size(words))"), F.expr("slice(words, 3, size(words))")),
+                                                    lambda triple: F.xxhash64(triple)).alias("triples"))
               .select("__host", "text", F.slice(F.sort_array(F.array_distinct("triples")), 1, SAMPLES).alias("samples")))
     lines = (hashed.select("__host", F.xxhash64("text").alias("page"), "samples", F.explode(F.transform(
         F.filter(F.split("text", "\n"), lambda line: F.trim(line) != ""),
