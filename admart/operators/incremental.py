@@ -117,4 +117,5 @@ def newest_load(df: DataFrame, as_of=None, ts: str = LOAD_TS) -> DataFrame:
     newest = newest_load_time(df, as_of, ts)
     if newest is None:
         return df.where(F.lit(False))
-    return load_window(df, newest, newest, ts)
+    date = F.col(LOAD_DATE) == F.to_date(ts_lit(newest))
+    return _in_load_dates(df, date, ts).where(F.col(ts) == ts_lit(newest))
