@@ -34,7 +34,7 @@ class ChunkEncoder:
     vocabulary.  With ``opening_space``, a space is put before each text that
     is not empty.  The memory is emptied when it holds ``max_parts`` parts."""
 
-    def __init__(self, tokenizer: Tokenizer, space_mark: str, opening_space: bool = False, max_parts: int = 1_000_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, space_mark: str, opening_space: bool = False, max_parts: int = 500_000) -> None:
         self.tokenizer, self.opening_space, self.max_parts = tokenizer, opening_space, max_parts
         self.space = re.compile(rf"[\s{space_mark}]")
         self.cut = re.compile(rf"(?<=[^\s{space_mark}]) (?=[^\s{space_mark}])")
@@ -104,17 +104,23 @@ class ChunkEncoder:
         unsafe = np.append(self.loose[codes[:-1], 1] | self.loose[codes[1:], 0], False)
         unsafe[bounds[1:] - 1] = self.opening_space & self.loose[codes[bounds[:-1]], 0]
         careful = np.add.reduceat(unsafe, bounds[:-1], dtype=np.int64) > 0 if texts else ()
-        firsts, rests = [], []
-        for text, is_careful, begin, end in zip(texts, careful, bounds[:-1].tolist(), bounds[1:].tolist()):
+        firsts, rests, recut, parts = [], [], [], []
+        for row, (text, is_careful, begin, end) in enumerate(zip(texts, careful, bounds[:-1].tolist(), bounds[1:].tolist())):
             if is_careful:
-                first, *parts = self.cut.split(" " + text if self.opening_space and text else text)
+                first, *own = self.cut.split(" " + text if self.opening_space and text else text)
                 firsts.append(first)
-                rests.append(self._codes_of(parts))
+                rests.append(codes[:0])
+                recut.append((row, len(parts), len(parts) + len(own)))
+                parts += own
             elif self.opening_space:
                 firsts.append("")
                 rests.append(codes[begin:end])
             else:
                 firsts.append(text.split(" ", 1)[0])
                 rests.append(codes[begin + 1:end])
+        # New parts are learnt all at once, as learning copies what is known.
+        recoded = self._codes_of(parts)
+        for row, begin, end in recut:
+            rests[row] = recoded[begin:end]
         pieces = [np.concatenate((first, self._ids_of(rest))) for first, rest in zip(self._encode(firsts), rests)]
         return np.concatenate([np.zeros(0, np.uint32), *pieces]), np.array([len(own) for own in pieces], np.int64)

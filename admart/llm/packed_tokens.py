@@ -105,7 +105,6 @@ def unpack(words: np.ndarray, block_words: np.ndarray, escapes: np.ndarray, tota
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_file: str) -> ChunkEncoder:
     """One encoder for each Python worker, kept from task to task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return ChunkEncoder(Tokenizer.from_file(tokenizer_file), "Ġ")
 
 

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 
 import numpy as np
-import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -57,7 +57,35 @@ def test_pieces_match_sentencepiece(spark):
         assert row.ids == "x"
 
 
-@pytest.mark.parametrize("columns", ["doc_id long, text string"])
-def test_empty_table(spark, columns):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    assert encode_pieces(spark.createDataFrame([], columns), file).count() == 0
+def field(number: int, value: int | float | bytes) -> bytes:
+    """One field of a protocol buffer; all lengths and numbers here are small."""
+    def varint(n: int) -> bytes:
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+    if isinstance(value, float):
+        return varint(number * 8 + 5) + struct.pack("<f", value)
+    return varint(number * 8) + varint(value) if isinstance(value, int) else varint(number * 8 + 2) + varint(len(value)) + value
+
+
+def test_unigram_scores_and_byte_fallback(spark, tmp_path):
+    # A tiny model written by hand: special pieces, bytes, letters and words.
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((f"<0x{b:02X}>", 0.0, 6) for b in range(256))]
+    pieces += [(text, score, 1) for text, score in [("▁", -3.0), ("▁the", -1.5), ("▁cat", -2.0), ("▁ca", -2.5), ("ts", -2.5), ("cat", -2.75),
+                                                    *((letter, -5.0 - k / 8) for k, letter in enumerate("abcdefghijklmnopqrstuvwxyz"))]]
+    data = b"".join(field(1, field(1, text.encode()) + field(2, score) + field(3, kind)) for text, score, kind in pieces)
+    data += field(2, field(3, 1) + field(35, 1)) + field(3, field(1, b"identity") + field(3, 1) + field(4, 0))
+    file = tmp_path / "unigram.model"
+    file.write_bytes(data)
+    original = sentencepiece.SentencePieceProcessor(model_proto=data)
+    texts = ["the cats", "the cat sat", "é😀 the", "", None, "thecat  cats"]
+    rows = encode_pieces(spark.createDataFrame([(t,) for t in texts], "text string"), str(file), decoded_col="back").collect()
+    for row in rows:
+        assert row.piece_ids == original.encode(row.text or "")
+        assert row.back == (row.text or "")
+
+
+def test_empty_tables(spark):
+    empty = spark.createDataFrame([], "doc_id long, text string")
+    assert encode_pieces(empty, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).count() == 0
+    path = new_work_dir(spark, "tokens")
+    write_token_files(empty, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert read_token_files(spark, path).count() == 0
