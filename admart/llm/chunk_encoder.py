@@ -7,6 +7,7 @@ parts cut at such spaces.  The parts repeat a lot; their ids are remembered.
 
 from __future__ import annotations
 
+import os
 import re
 
 import numpy as np
@@ -14,6 +15,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+# Several tasks share a machine, so each uses few threads of the library.
+os.environ.setdefault("RAYON_NUM_THREADS", "2")
+
 _JOINED_WORDS = 512
 
 
@@ -34,7 +38,7 @@ class ChunkEncoder:
     vocabulary.  With ``opening_space``, a space is put before each text that
     is not empty.  The memory is emptied when it holds ``max_parts`` parts."""
 
-    def __init__(self, tokenizer: Tokenizer, space_mark: str, opening_space: bool = False, max_parts: int = 500_000) -> None:
+    def __init__(self, tokenizer: Tokenizer, space_mark: str, opening_space: bool = False, max_parts: int = 1_000_000) -> None:
         self.tokenizer, self.opening_space, self.max_parts = tokenizer, opening_space, max_parts
         self.space = re.compile(rf"[\s{space_mark}]")
         self.cut = re.compile(rf"(?<=[^\s{space_mark}]) (?=[^\s{space_mark}])")
@@ -92,32 +96,27 @@ class ChunkEncoder:
         begin, size = self.starts[codes], self.starts[codes + 1] - self.starts[codes]
         return self.ids[np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())]
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of ids of each text."""
         if len(self.codes) > self.max_parts:
             self.forget()
-        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        split = pc.split_pattern(texts, " ")
         distinct = split.values.dictionary_encode()
         codes = self._codes_of(distinct.dictionary.to_pylist())[distinct.indices.to_numpy()]
         bounds = split.offsets.to_numpy()
         # Texts with a space next to other white space are cut with more care.
         unsafe = np.append(self.loose[codes[:-1], 1] | self.loose[codes[1:], 0], False)
         unsafe[bounds[1:] - 1] = self.opening_space & self.loose[codes[bounds[:-1]], 0]
-        careful = np.add.reduceat(unsafe, bounds[:-1], dtype=np.int64) > 0 if texts else ()
-        firsts, rests, recut, parts = [], [], [], []
-        for row, (text, is_careful, begin, end) in enumerate(zip(texts, careful, bounds[:-1].tolist(), bounds[1:].tolist())):
-            if is_careful:
-                first, *own = self.cut.split(" " + text if self.opening_space and text else text)
-                firsts.append(first)
-                rests.append(codes[:0])
-                recut.append((row, len(parts), len(parts) + len(own)))
-                parts += own
-            elif self.opening_space:
-                firsts.append("")
-                rests.append(codes[begin:end])
-            else:
-                firsts.append(text.split(" ", 1)[0])
-                rests.append(codes[begin + 1:end])
+        careful = np.add.reduceat(unsafe, bounds[:-1], dtype=np.int64) > 0 if len(texts) else np.zeros(0, bool)
+        firsts = [""] * len(texts) if self.opening_space else split.values.take(bounds[:-1]).to_pylist()
+        skipped = 0 if self.opening_space else 1
+        rests = [codes[begin + skipped:end] for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+        recut, parts = [], []
+        for row in np.flatnonzero(careful).tolist():
+            text = texts[row].as_py()
+            firsts[row], *own = self.cut.split(" " + text if self.opening_space and text else text)
+            recut.append((row, len(parts), len(parts) + len(own)))
+            parts += own
         # New parts are learnt all at once, as learning copies what is known.
         recoded = self._codes_of(parts)
         for row, begin, end in recut:

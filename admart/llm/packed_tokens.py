@@ -19,6 +19,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -43,7 +44,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     first escape of each block)."""
     blocks = -(-len(ids) // BLOCK_IDS)
     width = BLOCK_IDS + SLOTS[0][0]
-    table = np.zeros((blocks, width), np.uint64)
+    table = np.zeros((blocks, width), np.uint16)
     padded = np.zeros(blocks * BLOCK_IDS, np.uint32)
     padded[:len(ids)] = ids
     escaped = padded >= ESCAPE
@@ -74,7 +75,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     for number, (count, room) in enumerate(SLOTS):
         own = np.flatnonzero(selector == number)
         for slot in range(count):
-            words[own] |= table[row[own], start[own] + slot] << np.uint64(slot * room)
+            words[own] |= table[row[own], start[own] + slot].astype(np.uint64) << np.uint64(slot * room)
     escapes_before = np.concatenate(([0], np.cumsum(escaped)))[:-1][::BLOCK_IDS] if blocks else np.zeros(0, np.int64)
     return (words, np.searchsorted(row, np.arange(blocks)).astype(np.uint32), padded[escaped],
             escapes_before.astype(np.uint32))
@@ -113,14 +114,15 @@ def _file_rows(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: i
 
     encoder, part, group = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
     for batch in batches:
-        doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("").to_pylist()
+        doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("")
+        sizes = pc.utf8_length(texts).to_pylist()
         start = 0
         while start < len(texts):
             end, chars = start, 0
-            while end < len(texts) and (end == start or chars + len(texts[end]) <= GROUP_CHARS):
-                chars += len(texts[end])
+            while end < len(texts) and (end == start or chars + sizes[end] <= GROUP_CHARS):
+                chars += sizes[end]
                 end += 1
-            ids, counts = encoder.encode(texts[start:end])
+            ids, counts = encoder.encode(texts.slice(start, end - start))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             packed = pack(ids)
             yield pa.RecordBatch.from_arrays([

@@ -46,10 +46,10 @@ def _part_encoder(model_file: str) -> ChunkEncoder | None:
     return ChunkEncoder(parts, MARK, opening_space=True, max_parts=200_000)
 
 
-def _encode(texts: list[str], model_file: str) -> tuple[np.ndarray, np.ndarray]:
+def _encode(texts: pa.Array, model_file: str) -> tuple[np.ndarray, np.ndarray]:
     if encoder := _part_encoder(model_file):
         return encoder.encode(texts)
-    found = [np.array(e.ids, np.uint32) for e in _tokenizer(model_file).encode_batch_fast(texts, add_special_tokens=False)]
+    found = [np.array(e.ids, np.uint32) for e in _tokenizer(model_file).encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
     return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(ids) for ids in found], np.int64)
 
 
@@ -65,7 +65,7 @@ def _encode_rows(batches: Iterator[pa.RecordBatch], model_file: str, at: int, de
         while start < len(batch):
             end = start + max(int(np.searchsorted(np.cumsum(sizes[start:]), PIECE_CHARS, "right")), 1)
             own = batch.slice(start, end - start)
-            ids, counts = _encode(own.column(at).fill_null("").to_pylist(), model_file)
+            ids, counts = _encode(own.column(at).fill_null(""), model_file)
             offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))
             added = {"__pieces": lists} | ({"__text": _decode(lists, model_file)} if decode else {})
