@@ -1,7 +1,7 @@
 """Vectorised word hashing of whole texts for tasks that work on Arrow data.
 
 Words are the runs of characters other than space and the control characters
-9 to 13; A-Z count as a-z.  All separators are single bytes in UTF-8, so the
+9 to 13; A-Z count as a-z unless asked otherwise.  All separators are single bytes in UTF-8, so the
 work is done on the bytes of the column, without a Python object per word.
 """
 
@@ -27,7 +27,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))[_LOWER]
+_BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
+_FOLDED_VALUE = _BYTE_VALUE[_LOWER]
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -50,7 +51,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def hashed_words(texts: pa.Array, piece_bytes: int = 1 << 20
+def hashed_words(texts: pa.Array, piece_bytes: int = 1 << 20, fold_case: bool = True
                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Hash all words of a string column, some rows at a time.
 
@@ -73,7 +74,15 @@ def hashed_words(texts: pa.Array, piece_bytes: int = 1 << 20
         ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
         up, down = _power_tables(len(part) + 1)
         total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUE[part] * up[:-1], out=total[1:])
+        np.cumsum((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[part] * up[:-1], out=total[1:])
         hashes = mix((total[ends] - total[begins]) * down[begins])
         yield row, np.searchsorted(begins, starts_of), hashes, begins
         row = end
+
+
+def span_hashes(words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of word hashes, the same wherever its words stand."""
+    up, down = _power_tables(len(words) + 1)
+    total = np.zeros(len(words) + 1, np.uint64)
+    np.cumsum(words * up[:-1], out=total[1:])
+    return mix((total[ends] - total[begins]) * down[begins] + (ends - begins).astype(np.uint64))
