@@ -51,6 +51,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def text_pieces(texts: pa.Array, piece_bytes: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The bytes of a string column, some whole rows (about ``piece_bytes``) at a
+    time: (first row, bytes, row starts and the end)."""
+    data, offsets = text_bytes(texts)
+    row = 0
+    while row < len(texts):
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + piece_bytes, "right")) - 1)
+        yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
+        row = end
+
+
+def word_places(part: np.ndarray, row_starts: np.ndarray, breaks: np.ndarray = _BREAK) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a piece begin and end; ``breaks`` says which bytes part them."""
+    inside = ~breaks[part]
+    edge = np.zeros(len(part) + 1, dtype=bool)
+    edge[row_starts] = True
+    before = np.concatenate(([False], inside[:-1])) if len(part) else inside
+    after = np.concatenate((inside[1:], [False])) if len(part) else inside
+    return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
+
+
+def hash_places(part: np.ndarray, begins: np.ndarray, ends: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    up, down = _power_tables(len(part) + 1)
+    total = np.zeros(len(part) + 1, np.uint64)
+    np.cumsum((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[part] * up[:-1], out=total[1:])
+    return mix((total[ends] - total[begins]) * down[begins])
+
+
 def hashed_words(texts: pa.Array, piece_bytes: int = 1 << 20, fold_case: bool = True
                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Hash all words of a string column, some rows at a time.
@@ -60,24 +88,9 @@ def hashed_words(texts: pa.Array, piece_bytes: int = 1 << 20, fold_case: bool =
     ``row_starts[k]`` to ``row_starts[k + 1]``; positions count within the
     piece.  A piece holds whole rows and about ``piece_bytes`` of text.
     """
-    data, offsets = text_bytes(texts)
-    row = 0
-    while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + piece_bytes, "right")) - 1)
-        part, starts_of = data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
-        inside = ~_BREAK[part]
-        edge = np.zeros(len(part) + 1, dtype=bool)
-        edge[starts_of] = True
-        before = np.concatenate(([False], inside[:-1])) if len(part) else inside
-        begins = np.flatnonzero(inside & (~before | edge[:-1]))
-        after = np.concatenate((inside[1:], [False])) if len(part) else inside
-        ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-        up, down = _power_tables(len(part) + 1)
-        total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((_FOLDED_VALUE if fold_case else _BYTE_VALUE)[part] * up[:-1], out=total[1:])
-        hashes = mix((total[ends] - total[begins]) * down[begins])
-        yield row, np.searchsorted(begins, starts_of), hashes, begins
-        row = end
+    for row, part, starts in text_pieces(texts, piece_bytes):
+        begins, ends = word_places(part, starts)
+        yield row, np.searchsorted(begins, starts), hash_places(part, begins, ends, fold_case), begins
 
 
 def span_hashes(words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
