@@ -4,7 +4,7 @@ Texts are factored against all other texts, which are the reference.  So that a
 text needs to meet only the parts of the reference that it can match:
 
 1. Every text is cut into blocks at places that depend on the words alone.  Each
-   window of ``window_words`` words has an anchor, the 8 words in it with the
+   window of ``window_words`` words has an anchor, the 5 words in it with the
    lowest hash; the windows of one anchor are a block.  Equal windows have equal
    anchors, wherever they stand.
 2. The index of the reference holds each anchor and the first document with it.
@@ -34,7 +34,9 @@ from pyspark.sql import functions as F
 from admart.llm.common import read_table, saved
 from admart.llm.words import hashed_words, mix, span_hashes
 
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 5
+# The keys with most rows are joined without moving these rows.
+FREQUENT_KEYS = 100_000
 
 
 @dataclass
@@ -129,6 +131,14 @@ def _kept_rows(batches: Iterator[pa.RecordBatch], window_words: int) -> Iterator
                                               pa.array(kept, pa.binary()).cast(pa.string())], names=["id", "n_words", "n_removed", "kept"])
 
 
+def _join_index(rows: DataFrame, index: DataFrame, key: str) -> DataFrame:
+    """Join rows with their keys' entries (``n``: how many rows a key has).  The
+    most frequent keys, at most ``FREQUENT_KEYS``, are sent to the rows, so that no
+    task gets all rows of one of them."""
+    frequent = F.broadcast(index.orderBy(F.desc("n"), key).limit(FREQUENT_KEYS))
+    return rows.join(frequent, key).unionByName(rows.join(frequent.select(key), key, "left_anti").join(index, key))
+
+
 def drop_shared_passages(texts: DataFrame, id_col: str = "doc_id", text_col: str = "text", window_words: int = 20) -> DataFrame:
     """Remove every word that a window of ``window_words`` words covers whose
     words also start earlier in the corpus.
@@ -145,9 +155,9 @@ def drop_shared_passages(texts: DataFrame, id_col: str = "doc_id", text_col: str
     blocks = saved(rows.where("id IS NOT NULL").mapInArrow(partial(_block_rows, window_words=window_words), "id long, anchor array<long>, content array<long>"))
     # The index: for each anchor its first document, and whether all its blocks are alike.
     each = blocks.select("id", F.explode(F.arrays_zip("anchor", "content")).alias("block")).select("id", "block.anchor", "block.content")
-    index = (each.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("content").alias("low"), F.max("content").alias("high"))
-             .where("first < last").select("anchor", "first", (F.col("low") == F.col("high")).alias("alike")))
-    known = saved(each.join(index, "anchor").where("NOT alike OR id > first").select("id", "content", "alike"))
+    index = saved(each.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.min("content").alias("low"), F.max("content").alias("high"), F.count("*").alias("n"))
+                  .where("first < last").select("anchor", "first", (F.col("low") == F.col("high")).alias("alike"), "n"))
+    known = saved(_join_index(each, index, "anchor").where("NOT alike OR id > first").select("id", "content", "alike"))
     # Blocks that differ under one anchor: look up each as a whole, then, in the
     # first document that has it, its windows.
     mixed = known.where("NOT alike").select("id", "content")
@@ -158,8 +168,8 @@ def drop_shared_passages(texts: DataFrame, id_col: str = "doc_id", text_col: str
                     .select("id", F.explode("content").alias("content")))
 
     def repeated(of: DataFrame) -> DataFrame:
-        first = of.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-        return of.join(first, "content").where("id > first").select("id", "content")
+        first = saved(of.groupBy("content").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("first < last"))
+        return _join_index(of, first, "content").where("id > first").select("id", "content")
 
     marks = known.where("alike").select("id", "content").union(repeated(mixed)).union(repeated(windows))
     marks = marks.groupBy("id").agg(F.collect_set("content").alias("marks"))
