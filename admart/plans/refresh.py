@@ -250,15 +250,20 @@ class FactRefresher:
             raise RunInterrupted(f"stopped before publishing {staged.run_ts}")
         return self.publish(staged)
 
-    def run_schedule(self, run_times: Sequence = SCHEDULE) -> list[RunRecord]:
-        """Run every scheduled time not yet merged, in order (restartable)."""
+    def run_schedule(self, run_times: Sequence = SCHEDULE, skip_rejected: bool = False) -> list[RunRecord]:
+        """Run every scheduled time not yet merged, in order (restartable).  With
+        ``skip_rejected``, a run whose merge is rejected does not end the schedule."""
         self.resume()
         done = self.last_merged()
         results = []
         for run_ts in sorted(to_datetime(t) for t in run_times):
             if done is not None and run_ts <= done:
                 continue
-            results.append(self.run(run_ts))
+            try:
+                results.append(self.run(run_ts))
+            except Exception as error:
+                if not skip_rejected or DUPLICATE_MATCH not in str(error):
+                    raise
         return results
 
     def backfill(self, run_ts=BACKFILL_RUN) -> RunRecord:

@@ -33,6 +33,7 @@ def _schema(spec: str) -> StructType:
 # Raw table names.
 ACCOUNTS = "ad_accounts"
 CATALOG = "report_catalog"
+FIELDS = "report_fields"
 CAMPAIGN = "campaign_performance_report"
 ADGROUP = "adgroup_performance_report"
 AD = "ad_performance_report"
@@ -56,6 +57,13 @@ SCHEMAS: dict[str, StructType] = {
         loading_data_offset string
         update_timestamp ts
     """),
+    FIELDS: _schema("""
+        report_name string
+        position bigint
+        attribute_name string
+        field_name string
+        field_type string
+    """),
     CAMPAIGN: _schema("""
         day date
         customerid bigint

@@ -60,6 +60,10 @@ class RawReports:
     def catalog(self) -> DataFrame:
         return self.table(S.CATALOG)
 
+    @property
+    def fields(self) -> DataFrame:
+        return self.table(S.FIELDS)
+
     @property
     def campaign(self) -> DataFrame:
         return self.table(S.CAMPAIGN)
