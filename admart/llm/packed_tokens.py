@@ -60,7 +60,7 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
             moved = np.zeros_like(widest)
             moved[:, :width - step] = widest[:, step:]
             widest, span = np.maximum(widest, moved), span + step
-        choice[widest <= room] = selector
+        np.copyto(choice, selector, where=widest <= room)
     counts = np.array([count for count, _ in SLOTS])
     at, rows, picked = np.zeros(blocks, np.int64), np.arange(blocks), []
     while len(rows):
@@ -72,10 +72,13 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     order = np.lexsort((start, row))
     row, start, selector = row[order], start[order], selector[order]
     words = selector.astype(np.uint64) << np.uint64(60)
+    flat, place = table.reshape(-1), row * width + start
     for number, (count, room) in enumerate(SLOTS):
         own = np.flatnonzero(selector == number)
+        at, packed = place[own], np.zeros(len(own), np.uint64)
         for slot in range(count):
-            words[own] |= table[row[own], start[own] + slot].astype(np.uint64) << np.uint64(slot * room)
+            packed |= flat.take(at + slot).astype(np.uint64) << np.uint64(slot * room)
+        words[own] |= packed
     escapes_before = np.concatenate(([0], np.cumsum(escaped)))[:-1][::BLOCK_IDS] if blocks else np.zeros(0, np.int64)
     return (words, np.searchsorted(row, np.arange(blocks)).astype(np.uint32), padded[escaped],
             escapes_before.astype(np.uint32))

@@ -54,8 +54,9 @@ def _encode(texts: pa.Array, model_file: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _decode(ids: pa.Array, model_file: str) -> pa.Array:
-    known = [own or [] for own in ids.to_pylist()]
-    return pa.array(_tokenizer(model_file).decode_batch(known, skip_special_tokens=False), pa.string())
+    # One by one: threads cost more here than they save, as tasks share the cores.
+    decode = _tokenizer(model_file).decode
+    return pa.array([decode(own or [], skip_special_tokens=False) for own in ids.to_pylist()], pa.string())
 
 
 def _encode_rows(batches: Iterator[pa.RecordBatch], model_file: str, at: int, decode: bool) -> Iterator[pa.RecordBatch]:
