@@ -87,6 +87,20 @@ def other_columns(df: DataFrame, *exclude: str | Sequence[str]) -> list[str]:
     return [c for c in df.columns if c not in skip]
 
 
+def deciding(tie_break: Sequence[str], used: Sequence[str] | None) -> list[str]:
+    """The part of ``tie_break`` that settles the ``used`` columns (all of it
+    for None).
+
+    Rows that tie up to the last used column agree in all used columns, so it
+    does not matter which of them is kept, and the columns after it need not
+    be read.
+    """
+    if used is None:
+        return list(tie_break)
+    last = max((at for at, name in enumerate(tie_break, 1) if name in used), default=0)
+    return list(tie_break[:last])
+
+
 # Loads arrive every few days, so the newest load by a time is first looked
 # for this far back; only when that finds nothing is all history read.
 RECENT_LOADS = dt.timedelta(days=31)

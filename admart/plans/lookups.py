@@ -159,13 +159,12 @@ def bid_micros_to_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def effective_tracking_template(spark: SparkSession, data_dir: str,
-                                start=FLOOR, finish=FINISH,
-                                run_ts=None) -> DataFrame:
+                                start=FLOOR, finish=FINISH) -> DataFrame:
     """Each staged ad's tracking template and the level that set it: the ad,
     else its ad group, else its campaign ('none' when no level sets one; an
     empty string is a value and stops the fallback)."""
-    joined = perf.performance_joined(RawReports(spark, data_dir), start,
-                                     finish, run_ts or finish)
+    joined = perf.kept_hierarchy(RawReports(spark, data_dir), start, finish,
+                                 ["trackingtemplate"])
     ad_t, group_t, camp_t = (F.col("a.trackingtemplate"),
                              F.col("g.trackingtemplate"),
                              F.col("c.trackingtemplate"))

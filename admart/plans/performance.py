@@ -22,6 +22,8 @@ micros while the campaign's ``budget`` text is converted to units.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ from admart.functions import sqltext as sq
 from admart.functions.kpis import kpi_columns
 from admart.functions.money import guarded_micros, micros_to_units
 from admart.functions.time import ts_lit
-from admart.operators.incremental import (latest_rows, load_window, loaded_by,
-                                          other_columns)
+from admart.operators.incremental import (deciding, latest_rows, load_window,
+                                          loaded_by, other_columns)
 from admart.sources.tables import RawReports
 
 MEASURES = ["cost", "clicks", "impressions", "views", "conversions",
@@ -42,16 +44,19 @@ CAMPAIGN_KEY = ["campaignid", "day", "device"]
 ADGROUP_KEY = ["adgroupid", "day", "device"]
 
 
-def latest_campaigns(campaign: DataFrame) -> DataFrame:
-    """Newest campaign row per (campaignid, day, device)."""
-    return latest_rows(campaign, CAMPAIGN_KEY,
-                       other_columns(campaign, CAMPAIGN_KEY, S.LOAD_TS))
+def latest_campaigns(campaign: DataFrame,
+                     used: Sequence[str] | None = None) -> DataFrame:
+    """Newest campaign row per (campaignid, day, device).  Here and below,
+    only ``used`` columns are settled among ties, if they are given."""
+    return latest_rows(campaign, CAMPAIGN_KEY, deciding(
+        other_columns(campaign, CAMPAIGN_KEY, S.LOAD_TS), used))
 
 
-def latest_adgroups(adgroup: DataFrame) -> DataFrame:
+def latest_adgroups(adgroup: DataFrame,
+                    used: Sequence[str] | None = None) -> DataFrame:
     """Newest ad group row per (adgroupid, day, device)."""
-    return latest_rows(adgroup, ADGROUP_KEY,
-                       other_columns(adgroup, ADGROUP_KEY, S.LOAD_TS))
+    return latest_rows(adgroup, ADGROUP_KEY, deciding(
+        other_columns(adgroup, ADGROUP_KEY, S.LOAD_TS), used))
 
 
 def ad_tie_break(ad: DataFrame) -> list[str]:
@@ -59,9 +64,9 @@ def ad_tie_break(ad: DataFrame) -> list[str]:
     return first + other_columns(ad, AD_KEY, S.LOAD_TS, first)
 
 
-def latest_ads(ad: DataFrame) -> DataFrame:
+def latest_ads(ad: DataFrame, used: Sequence[str] | None = None) -> DataFrame:
     """Newest ad row per (adid, day, device); ties: smallest ad group first."""
-    return latest_rows(ad, AD_KEY, ad_tie_break(ad))
+    return latest_rows(ad, AD_KEY, deciding(ad_tie_break(ad), used))
 
 
 def latest_budgets(budget: DataFrame) -> DataFrame:
@@ -82,7 +87,8 @@ def batch_metric_sums(ad: DataFrame) -> DataFrame:
             .agg(*[F.sum(m).alias(m) for m in MEASURES]))
 
 
-def latest_ads_with_sums(ad: DataFrame) -> DataFrame:
+def latest_ads_with_sums(ad: DataFrame,
+                         used: Sequence[str] | None = None) -> DataFrame:
     """Newest ad row per (adid, day, device) with its load's measure sums
     (``sum_<measure>`` columns).
 
@@ -94,35 +100,44 @@ def latest_ads_with_sums(ad: DataFrame) -> DataFrame:
     """
     sums = batch_metric_sums(ad).select(
         *AD_KEY, S.LOAD_TS, *[F.col(m).alias(f"sum_{m}") for m in MEASURES])
-    return latest_ads(ad).join(sums, [*AD_KEY, S.LOAD_TS])
+    return latest_ads(ad, used).join(sums, [*AD_KEY, S.LOAD_TS])
 
 
-def performance_joined(raw: RawReports, start, finish, run_ts) -> DataFrame:
+def kept_hierarchy(raw: RawReports, start, finish,
+                   used: Sequence[str] | None = None) -> DataFrame:
     """Kept ad rows (alias ``a``, with ``sum_*`` measures of their load)
-    joined to their kept campaign (``c``), ad group (``g``) and budget
-    (``b``) rows.
+    joined to their kept campaign (``c``) and ad group (``g``) rows.
+
+    With ``used``, only these columns and the hierarchy's ids may be read from
+    the result; the others are then not read from the raw tables either.
 
     Campaign and ad group rows are unique per their window key, so each join
     is on that key with the account (and campaign) compared after it: the
     result is that of joining on all columns, while the smaller side keeps
     the partitioning of its window and is not shuffled again.
     """
-    ads = latest_ads_with_sums(load_window(raw.ad, start, finish)).alias("a")
-    campaigns = latest_campaigns(load_window(raw.campaign, start, finish)).alias("c")
-    adgroups = latest_adgroups(load_window(raw.adgroup, start, finish)).alias("g")
-    budgets = latest_budgets(loaded_by(raw.budget, run_ts)).alias("b")
+    if used is not None:
+        used = ["customerid", "campaignid", "adgroupid", *used]
+    ads = latest_ads_with_sums(load_window(raw.ad, start, finish), used).alias("a")
+    campaigns = latest_campaigns(load_window(raw.campaign, start, finish), used).alias("c")
+    adgroups = latest_adgroups(load_window(raw.adgroup, start, finish), used).alias("g")
 
-    a, c, g, b = (alias_columns(n) for n in "acgb")
+    a, c, g = (alias_columns(n) for n in "acg")
     on_campaign = [a(k) == c(k) for k in CAMPAIGN_KEY]
     on_adgroup = [a(k) == g(k) for k in ADGROUP_KEY]
-    joined = (ads
-              .join(campaigns, on_campaign)
-              .where(a("customerid") == c("customerid"))
-              .join(adgroups, on_adgroup)
-              .where((a("customerid") == g("customerid"))
-                     & (a("campaignid") == g("campaignid")))
-              .join(budgets, c("budgetid") == b("budgetid"), "left"))
-    return joined
+    return (ads
+            .join(campaigns, on_campaign)
+            .where(a("customerid") == c("customerid"))
+            .join(adgroups, on_adgroup)
+            .where((a("customerid") == g("customerid"))
+                   & (a("campaignid") == g("campaignid"))))
+
+
+def performance_joined(raw: RawReports, start, finish, run_ts) -> DataFrame:
+    """The kept hierarchy with each campaign's newest budget row (``b``)."""
+    budgets = latest_budgets(loaded_by(raw.budget, run_ts)).alias("b")
+    return (kept_hierarchy(raw, start, finish)
+            .join(budgets, F.col("c.budgetid") == F.col("b.budgetid"), "left"))
 
 
 def alias_columns(alias: str):
@@ -220,6 +235,24 @@ def performance_staging(raw: RawReports, start, finish, run_ts) -> DataFrame:
     return out
 
 
+def spend_rows(raw: RawReports, start, finish) -> DataFrame:
+    """The staging rows' ids, account names, daily budgets and measures, for
+    reports that need no more: no ad texts and no budget table are read."""
+    a, c = alias_columns("a"), alias_columns("c")
+    return kept_hierarchy(raw, start, finish, ["account", "budget"]).select(
+        a("day").alias("business_date"), a("customerid").alias("account_id"),
+        c("account").alias("account_name"), a("campaignid").alias("campaign_id"),
+        guarded_micros(c("budget")).alias("budget"),
+        a("adgroupid").alias("ad_group_id"), a("adid").alias("ad_id"),
+        a("device").alias("device"),
+        micros_to_units(a("sum_cost")).alias("cost"),
+        a("sum_clicks").alias("clicks"),
+        a("sum_impressions").alias("impressions"),
+        a("sum_views").alias("views"),
+        a("sum_conversions").alias("conversions"),
+        a("sum_totalconvvalue").alias("total_conv_value"))
+
+
 def _others(table: str, *skip) -> list[str]:
     drop = {S.LOAD_TS}
     for item in skip:

@@ -18,8 +18,8 @@ from admart.functions.text import normalize_term
 from admart.functions.time import FLOOR
 from admart.operators.incremental import latest_rows
 from admart.plans import lookups
-from admart.plans.performance import (AD_KEY, performance_staging,
-                                     performance_staging_sql)
+from admart.plans.performance import (AD_KEY, performance_staging_sql,
+                                     spend_rows)
 from admart.plans.refresh import BACKFILL_RUN
 from admart.plans.search import DSA_DEFAULT, search_staging, search_staging_sql
 from admart.sources.tables import RawReports
@@ -29,8 +29,9 @@ SUMMED = S.SUMMED_MEASURE
 
 
 def performance_rows(raw: RawReports, run_ts=BACKFILL_RUN) -> DataFrame:
-    """The performance fact as rebuilt from all history at ``run_ts``."""
-    return performance_staging(raw, FLOOR, run_ts, run_ts)
+    """Ids, budgets and measures of the performance fact as rebuilt from all
+    history at ``run_ts``."""
+    return spend_rows(raw, FLOOR, run_ts)
 
 
 def search_rows(raw: RawReports, run_ts=BACKFILL_RUN) -> DataFrame:

@@ -7,7 +7,9 @@ import datetime as dt
 
 import pytest
 
-from admart.plans.performance import performance_staging
+from admart.functions.time import FLOOR
+from admart.plans.performance import performance_staging, spend_rows
+from admart.plans.reports import account_daily_spend
 from admart.plans.search import search_staging
 from admart.sources.tables import RawReports
 
@@ -39,3 +41,20 @@ def test_newest_load_lookup_pushes_an_equality(spark, sf0001, capsys):
     plan = _plan(search_staging(RawReports(spark, sf0001), START, FINISH, FINISH),
                  capsys)
     assert plan.count("EqualTo(create_timestamp,") == 2
+
+
+def test_spend_reports_read_no_ad_texts(spark, sf0001, capsys):
+    plan = _plan(account_daily_spend(spark, sf0001), capsys)
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and "budget_performance_report" not in plan
+    for name in ["headline1", "description", "finalurl", "trackingtemplate", "labels"]:
+        assert not any(f"{name}:" in line for line in schemas)
+
+
+def test_spend_rows_equal_the_staging(spark, odd):
+    """Also among tied rows, of which the shorter tie-break keeps any."""
+    raw = RawReports(spark, odd)
+    spend = spend_rows(raw, FLOOR, FINISH)
+    staged = performance_staging(raw, FLOOR, FINISH, FINISH).select(*spend.columns)
+    assert spend.count() > 0
+    assert spend.exceptAll(staged).isEmpty() and staged.exceptAll(spend).isEmpty()
