@@ -35,8 +35,11 @@ def clean_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    return docs.join(near_duplicate_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document of each group of near-duplicates.
+
+    Documents without an id belong to no group and stay; rows that share an id
+    stay or go together."""
+    return docs.join(near_duplicate_groups(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
