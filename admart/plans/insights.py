@@ -111,7 +111,7 @@ def competing_groups(fact: DataFrame) -> DataFrame:
 
 
 def competing_ad_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return competing_groups(reports.search_rows(RawReports(spark, data_dir)))
+    return competing_groups(reports.search_terms(RawReports(spark, data_dir)))
 
 
 IMPACT_TIE = ["cost", "clicks", "impressions", "conversions", "totalconvvalue", "addedexcluded"]

@@ -21,7 +21,8 @@ from admart.plans import lookups
 from admart.plans.performance import (AD_KEY, performance_staging_sql,
                                      spend_rows)
 from admart.plans.refresh import BACKFILL_RUN
-from admart.plans.search import DSA_DEFAULT, search_staging, search_staging_sql
+from admart.plans.search import (DSA_DEFAULT, search_staging,
+                                 search_staging_sql, term_rows)
 from admart.sources.tables import RawReports
 
 COST = S.MONEY
@@ -39,6 +40,12 @@ def search_rows(raw: RawReports, run_ts=BACKFILL_RUN) -> DataFrame:
     return search_staging(raw, FLOOR, run_ts, run_ts)
 
 
+def search_terms(raw: RawReports, run_ts=BACKFILL_RUN) -> DataFrame:
+    """Ids, search terms and measures of the search-term fact as rebuilt from
+    all history at ``run_ts``."""
+    return term_rows(raw, FLOOR, run_ts, run_ts)
+
+
 def _sum_cost(column: str = "cost"):
     return F.sum(column).cast(COST)
 
@@ -183,7 +190,7 @@ def search_term_totals_report(fact: DataFrame) -> DataFrame:
 
 
 def search_term_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search_term_totals_report(search_rows(RawReports(spark, data_dir)))
+    return search_term_totals_report(search_terms(RawReports(spark, data_dir)))
 
 
 def dsa_search_terms_report(fact: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 
 from admart.functions.time import FLOOR
+from admart.plans import insights, reports
 from admart.plans.performance import performance_staging, spend_rows
 from admart.plans.reports import account_daily_spend
 from admart.plans.search import search_staging
@@ -24,6 +25,12 @@ def _plan(df, capsys) -> str:
     return capsys.readouterr().out
 
 
+def _simple_plan(df, capsys) -> list[str]:
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out.splitlines()
+
+
 @pytest.mark.parametrize("build, windowed", [
     (performance_staging, 3),
     (search_staging, 2),
@@ -58,3 +65,12 @@ def test_spend_rows_equal_the_staging(spark, odd):
     staged = performance_staging(raw, FLOOR, FINISH, FINISH).select(*spend.columns)
     assert spend.count() > 0
     assert spend.exceptAll(staged).isEmpty() and staged.exceptAll(spend).isEmpty()
+
+
+@pytest.mark.parametrize("job", [
+    insights.competing_ad_groups,
+])
+def test_keywords_are_not_broadcast(spark, sf0001, capsys, job):
+    """However small their compressed file looks."""
+    joins = [line for line in _simple_plan(job(spark, sf0001), capsys) if "RightOuter" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
