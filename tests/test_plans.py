@@ -69,6 +69,7 @@ def test_spend_rows_equal_the_staging(spark, odd):
 
 @pytest.mark.parametrize("job", [
     insights.competing_ad_groups,
+    insights.new_keyword_candidates,
     reports.negative_keyword_candidates,
 ])
 def test_keywords_are_not_broadcast(spark, sf0001, capsys, job):
