@@ -69,6 +69,7 @@ def test_spend_rows_equal_the_staging(spark, odd):
 
 @pytest.mark.parametrize("job", [
     insights.competing_ad_groups,
+    insights.search_phrase_costs,
     reports.search_term_totals,
     insights.new_keyword_candidates,
     reports.negative_keyword_candidates,
