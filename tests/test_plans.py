@@ -78,3 +78,9 @@ def test_keywords_are_not_broadcast(spark, sf0001, capsys, job):
     """However small their compressed file looks."""
     joins = [line for line in _simple_plan(job(spark, sf0001), capsys) if "RightOuter" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_hierarchy_is_not_broadcast(spark, sf0001, capsys):
+    staging = performance_staging(RawReports(spark, sf0001), START, FINISH, FINISH)
+    joins = [line for line in _simple_plan(staging, capsys) if "Join [" in line and "Inner" in line]
+    assert len(joins) == 3 and all("SortMergeJoin" in line for line in joins)
