@@ -5,24 +5,28 @@ device) the state keeps the newest load time seen and the sums of cost,
 clicks and conversions of that load's rows: rows of the same load add up, a
 newer load replaces the figures, an older load arriving late is ignored.
 
-Whenever a key's figures change, the operator emits the change (new minus
-old) for the key's account and day.  The change rows go to an append-only,
-checkpointed Parquet sink, and the running spend of an account and day is
-the sum of its change rows -- independent of arrival order and batching,
-and exact after a restart from the checkpoint.
+The keys are dealt over a fixed number of groups.  A group keeps the figures
+of its keys as one table, so that a batch updates thousands of keys with a few
+table operations instead of calling Python for each.
+
+Whenever figures change, the operator emits the change (new minus old) per
+account and day.  The change rows go to an append-only, checkpointed Parquet
+sink, and the running spend of an account and day is the sum of its change
+rows -- independent of arrival order and batching, and exact after a restart
+from the checkpoint.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from decimal import Decimal
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (DateType, DecimalType, LongType, StringType,
-                               StructField, StructType, TimestampNTZType)
+from pyspark.sql.types import (BinaryType, DateType, DecimalType, LongType,
+                               StructField, StructType)
 
 from admart import schemas as S
 from admart.functions.money import micros_to_units
@@ -30,6 +34,7 @@ from admart.session import new_work_dir
 from admart.sources.tables import RawReports, is_folder
 
 KEY = ["adid", "day", "device"]
+GROUPS = 1024  # a stream's checkpoint holds for one number of groups
 
 CHANGE_SCHEMA = StructType([
     StructField("customerid", LongType()),
@@ -41,66 +46,65 @@ CHANGE_SCHEMA = StructType([
     # account-day whose keys all lack conversions stays NULL.
     StructField("conversion_keys", LongType()),
 ])
-STATE_SCHEMA = StructType([
-    StructField("load_ts", TimestampNTZType()),
-    StructField("customerid", LongType()),
-    StructField("cost", LongType()),
-    StructField("clicks", LongType()),
-    StructField("conversions", StringType()),
-])
+# Inside the operator, days are numbers and conversions are hundredths.
+FIGURES = ["cost", "clicks", "hundredths", "conversion_keys"]
+GROUP_CHANGES = StructType([StructField(c, LongType()) for c in ["customerid", "day", *FIGURES]])
+STATE_SCHEMA = StructType([StructField("figures", BinaryType())])
+
+
+def newest_figures(rows: pd.DataFrame) -> pd.DataFrame:
+    """The newest load's figures per key.  Its result can be put together with
+    more rows and given to it again."""
+    newest = rows.groupby(KEY, sort=False, dropna=False)[S.LOAD_TS].transform("max")
+    return (rows[rows[S.LOAD_TS] == newest]
+            .groupby([*KEY, S.LOAD_TS], sort=False, dropna=False, as_index=False)
+            .agg({"customerid": "min", "cost": "sum", "clicks": "sum",
+                  "hundredths": "sum", "conversion_keys": "max"}))
 
 
-def _sum_decimals(values) -> Decimal | None:
-    present = [Decimal(v) for v in values if v is not None and not pd.isna(v)]
-    return sum(present, Decimal(0)) if present else None
+def _pack(figures: pd.DataFrame) -> bytes:
+    table = pa.Table.from_pandas(figures, preserve_index=False)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
 
 
-def _change(figures: tuple, day, sign: int) -> tuple:
-    _, customer, cost, clicks, conversions = figures
-    return (customer, day, sign * cost, sign * clicks,
-            None if conversions is None else sign * conversions,
-            0 if conversions is None else sign)
+def _unpack(figures: bytes) -> pd.DataFrame:
+    return pa.ipc.open_stream(bytes(figures)).read_pandas()
 
 
 def track_newest_load(key, batches: Iterator[pd.DataFrame],
                       state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per key: fold this batch's rows into the newest-load figures and emit
-    the change of the key's contribution (the old figures withdrawn, the new
+    """Fold this batch's rows into the newest-load figures of a group's keys
+    and emit the change per account and day (the old figures withdrawn, the new
     ones added)."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows[S.LOAD_TS].max()
-    latest = rows[rows[S.LOAD_TS] == newest]
-    batch = (newest.to_pydatetime(), int(latest["customerid"].min()),
-             int(latest["cost"].sum()), int(latest["clicks"].sum()),
-             _sum_decimals(latest["conversions"]))
-    old = None
-    if state.exists:
-        ts, customer, cost, clicks, conversions = state.get
-        old = (ts, customer, cost, clicks,
-               None if conversions is None else Decimal(conversions))
-    if old is None or batch[0] > old[0]:
-        new = batch
-    elif batch[0] == old[0]:
-        new = (old[0], min(old[1], batch[1]), old[2] + batch[2],
-               old[3] + batch[3], _sum_decimals([old[4], batch[4]]))
-    else:
-        return
-    state.update((new[0], new[1], new[2], new[3],
-                  None if new[4] is None else str(new[4])))
-    day = key[1]
-    changes = [_change(new, day, 1)]
+    old = _unpack(state.get[0]) if state.exists else None
+    new = old
+    for rows in batches:
+        new = newest_figures(rows if new is None else pd.concat([new, rows], ignore_index=True))
+    state.update((_pack(new),))
+    changes = new
     if old is not None:
-        changes.append(_change(old, day, -1))
-    yield pd.DataFrame(changes, columns=CHANGE_SCHEMA.names)
+        changes = pd.concat([new, old.assign(**{c: -old[c] for c in FIGURES})])
+    yield changes.groupby(["customerid", "day"], as_index=False)[FIGURES].sum()[GROUP_CHANGES.names]
 
 
 def spend_changes(ad_stream: DataFrame) -> DataFrame:
     """The stream of spend changes per account and day."""
-    rows = ad_stream.select(*KEY, "customerid", "cost", "clicks", "conversions",
-                            S.LOAD_TS)
-    return rows.groupBy(*KEY).applyInPandasWithState(
-        track_newest_load, CHANGE_SCHEMA, STATE_SCHEMA, "append",
+    rows = ad_stream.select(
+        F.pmod(F.xxhash64(*KEY), F.lit(GROUPS)).alias("group"),
+        "adid", F.unix_date("day").cast("long").alias("day"), "device", "customerid",
+        F.coalesce("cost", F.lit(0)).alias("cost"), F.coalesce("clicks", F.lit(0)).alias("clicks"),
+        F.coalesce(F.col("conversions") * 100, F.lit(0)).cast("long").alias("hundredths"),
+        F.col("conversions").isNotNull().cast("long").alias("conversion_keys"), S.LOAD_TS)
+    changes = rows.groupBy("group").applyInPandasWithState(
+        track_newest_load, GROUP_CHANGES, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
+    conversions = F.col("hundredths") * F.lit(0.01).cast("decimal(2,2)")
+    return changes.select(
+        "customerid", F.date_from_unix_date(F.col("day").cast("int")).alias("day"), "cost", "clicks",
+        conversions.cast(CHANGE_SCHEMA["conversions"].dataType).alias("conversions"), "conversion_keys")
 
 
 def run_spend_stream(spark: SparkSession, source_path: str, changes_path: str,
