@@ -40,10 +40,10 @@ def search_rows(raw: RawReports, run_ts=BACKFILL_RUN) -> DataFrame:
     return search_staging(raw, FLOOR, run_ts, run_ts)
 
 
-def search_terms(raw: RawReports, run_ts=BACKFILL_RUN) -> DataFrame:
+def search_terms(raw: RawReports, run_ts=BACKFILL_RUN, exclusions: bool = False) -> DataFrame:
     """Ids, search terms and measures of the search-term fact as rebuilt from
-    all history at ``run_ts``."""
-    return term_rows(raw, FLOOR, run_ts, run_ts)
+    all history at ``run_ts``; with ``exclusions``, also which terms are excluded."""
+    return term_rows(raw, FLOOR, run_ts, run_ts, exclusions)
 
 
 def _sum_cost(column: str = "cost"):
@@ -225,7 +225,7 @@ def negative_keyword_candidates_report(fact: DataFrame, min_clicks: int = 5) ->
 def negative_keyword_candidates(spark: SparkSession, data_dir: str,
                                 min_clicks: int = 5) -> DataFrame:
     return negative_keyword_candidates_report(
-        search_rows(RawReports(spark, data_dir)), min_clicks)
+        search_terms(RawReports(spark, data_dir), exclusions=True), min_clicks)
 
 
 # -- newest raw rows ----------------------------------------------------------

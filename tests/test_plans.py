@@ -58,6 +58,14 @@ def test_spend_reports_read_no_ad_texts(spark, sf0001, capsys):
         assert not any(f"{name}:" in line for line in schemas)
 
 
+def test_negative_keyword_candidates_read_no_keyword_texts(spark, sf0001, capsys):
+    plan = _plan(reports.negative_keyword_candidates(spark, sf0001), capsys)
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert any("addedexcluded:" in line for line in schemas)
+    for name in ["keyword", "bidstrategyname", "qualityscore", "labels"]:
+        assert not any(f"{name}:" in line for line in schemas)
+
+
 def test_spend_rows_equal_the_staging(spark, odd):
     """Also among tied rows, of which the shorter tie-break keeps any."""
     raw = RawReports(spark, odd)
