@@ -126,3 +126,19 @@ def test_next_run_recovers_from_a_rejected_merge(spark, sf0001):
     for run in (RUNS[0], RUNS[2]):
         expected.run(run)
     assert spark_rows(restarted.fact()) == spark_rows(expected.fact())
+
+
+def test_new_dates_are_inserted_without_a_join(spark, sf0001, monkeypatch, capsys):
+    job, plans = _refresher(spark, sf0001), []
+
+    def write(rows, run_ts, write_merged=job.store.write_merged):
+        capsys.readouterr()
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        write_merged(rows, run_ts)
+
+    monkeypatch.setattr(job.store, "write_merged", write)
+    for run in RUNS[:2]:
+        job.run(run)
+    assert "Exchange" not in plans[0] and "Join" not in plans[0]
+    assert "Union" in plans[1] and "FullOuter" in plans[1]
