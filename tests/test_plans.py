@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from admart.functions.time import FLOOR
-from admart.plans import insights, reports
+from admart.plans import diagnostics, insights, reports
 from admart.plans.performance import performance_staging, spend_rows
 from admart.plans.reports import account_daily_spend
 from admart.plans.search import search_staging
@@ -92,3 +92,9 @@ def test_hierarchy_is_not_broadcast(spark, sf0001, capsys):
     staging = performance_staging(RawReports(spark, sf0001), START, FINISH, FINISH)
     joins = [line for line in _simple_plan(staging, capsys) if "Join [" in line and "Inner" in line]
     assert len(joins) == 3 and all("SortMergeJoin" in line for line in joins)
+
+
+def test_repeated_rows_are_found_by_digest(spark, sf0001, capsys):
+    plan = _simple_plan(diagnostics.duplicate_extract_loads(spark, sf0001), capsys)
+    moved = [line for line in plan if "Exchange hashpartitioning" in line]
+    assert moved and not any("headline1" in line or "searchterm" in line for line in moved)
