@@ -10,6 +10,7 @@ import pytest
 from admart.functions.time import FLOOR
 from admart.plans import diagnostics, insights, reports
 from admart.plans.performance import performance_staging, spend_rows
+from admart.plans.refresh import PERFORMANCE, SEARCH
 from admart.plans.reports import account_daily_spend
 from admart.plans.search import search_staging
 from admart.sources.tables import RawReports
@@ -94,6 +95,24 @@ def test_hierarchy_is_not_broadcast(spark, sf0001, capsys):
     assert len(joins) == 3 and all("SortMergeJoin" in line for line in joins)
 
 
+def test_dropped_ads_read_only_ids(spark, sf0001, capsys):
+    plan = _plan(diagnostics.dropped_ads(RawReports(spark, sf0001), START, FINISH), capsys)
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert len(schemas) == 3
+    for name in ["headline1", "labels", "trackingtemplate", "cost", "account"]:
+        assert not any(f"{name}:" in line for line in schemas)
+
+
+@pytest.mark.parametrize("spec", [PERFORMANCE, SEARCH], ids=["performance", "search"])
+def test_staging_is_counted_by_ids(spark, odd, capsys, spec):
+    raw = RawReports(spark, odd)
+    ids = spec.build_ids(raw, FLOOR, FINISH, FINISH)
+    assert ids.count() == spec.build(raw, FLOOR, FINISH, FINISH).count() > 0
+    plan = _plan(ids.groupBy().count(), capsys)
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert schemas and not any(f"{name}:" in line for line in schemas for name in ["labels", "account"])
+
+
 def test_repeated_rows_are_found_by_digest(spark, sf0001, capsys):
     plan = _simple_plan(diagnostics.duplicate_extract_loads(spark, sf0001), capsys)
     moved = [line for line in plan if "Exchange hashpartitioning" in line]
