@@ -8,6 +8,7 @@ at 2026-04-02 noon over all history.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from admart.functions import sqltext as sq
 from admart.functions.kpis import kpi_columns
 from admart.functions.money import guarded_micros, micros_to_units
 from admart.functions.time import FLOOR
-from admart.operators.incremental import (latest_rows, load_window, loaded_by,
-                                          newest_load)
+from admart.operators.incremental import (deciding, latest_rows, load_window,
+                                          loaded_by, newest_load)
 from admart.plans import performance as perf
 from admart.plans import search as srch
 from admart.sources.tables import RawReports
@@ -27,19 +28,20 @@ FINISH = dt.datetime(2026, 4, 2, 12)
 
 
 def _latest_full(df: DataFrame, key: list[str], columns: list[str],
-                 start, finish) -> DataFrame:
+                 start, finish, used: Sequence[str] | None = None) -> DataFrame:
     """Newest row per key among rows loaded in [start, finish], all columns;
     ties go to the smallest row by ``columns`` in order (nulls first), then
-    by the remaining columns."""
+    by the remaining columns.  Only ``used`` columns are settled among ties, if
+    they are given, so that the columns after them need not be read."""
     first = [c for c in columns if c not in key and c != S.LOAD_TS]
     rest = [c for c in df.columns if c not in key and c != S.LOAD_TS and c not in first]
-    return latest_rows(load_window(df, start, finish), key, first + rest)
+    return latest_rows(load_window(df, start, finish), key, deciding(first + rest, used))
 
 
 def _latest_job(df: DataFrame, key: list[str], columns: list[str],
                 start, finish) -> DataFrame:
     """:func:`_latest_full` projected to ``columns``."""
-    return _latest_full(df, key, columns, start, finish).select(*columns)
+    return _latest_full(df, key, columns, start, finish, columns).select(*columns)
 
 
 CAMPAIGN_ROW = ["campaignid", "day", "device", "customerid", S.LOAD_TS,
@@ -80,27 +82,30 @@ def latest_ad_rows(spark: SparkSession, data_dir: str, start=FLOOR,
 def latest_keyword_rows(spark: SparkSession, data_dir: str, start=FLOOR,
                         finish=FINISH) -> DataFrame:
     """Newest keyword row per (adgroupid, keywordid, day, device)."""
-    return keyword_rows(RawReports(spark, data_dir), start, finish).select(*KEYWORD_ROW)
+    return keyword_rows(RawReports(spark, data_dir), start, finish, KEYWORD_ROW).select(*KEYWORD_ROW)
 
 
-def keyword_rows(raw: RawReports, start=FLOOR, finish=FINISH) -> DataFrame:
-    """Newest keyword rows (all columns), as :func:`latest_keyword_rows`."""
-    return _latest_full(raw.keywords, srch.KEYWORD_KEY, KEYWORD_ROW, start, finish)
+def keyword_rows(raw: RawReports, start=FLOOR, finish=FINISH,
+                 used: Sequence[str] | None = None) -> DataFrame:
+    """Newest keyword rows, as :func:`latest_keyword_rows`: all columns, or
+    those ``used`` beside the key (the others must then not be read)."""
+    return _latest_full(raw.keywords, srch.KEYWORD_KEY, KEYWORD_ROW, start, finish, used)
 
 
 def latest_search_term_rows(spark: SparkSession, data_dir: str, start=FLOOR,
                             finish=FINISH) -> DataFrame:
     """Newest search row per exact search-term key (same-key rows of one load
     are not summed: the smallest by measures is kept)."""
-    return search_term_rows(RawReports(spark, data_dir), start, finish).select(
-        *SEARCH_TERM_ROW)
+    return search_term_rows(RawReports(spark, data_dir), start, finish,
+                            SEARCH_TERM_ROW).select(*SEARCH_TERM_ROW)
 
 
-def search_term_rows(raw: RawReports, start=FLOOR, finish=FINISH) -> DataFrame:
-    """Newest search-term rows (all columns), as
-    :func:`latest_search_term_rows`."""
+def search_term_rows(raw: RawReports, start=FLOOR, finish=FINISH,
+                     used: Sequence[str] | None = None) -> DataFrame:
+    """Newest search-term rows, as :func:`latest_search_term_rows`: all columns,
+    or those ``used`` beside the key (the others must then not be read)."""
     return _latest_full(raw.search, srch.SEARCH_TERM_KEY, SEARCH_TERM_ROW,
-                        start, finish)
+                        start, finish, used)
 
 
 def latest_budget_rows(spark: SparkSession, data_dir: str,

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from admart.functions.time import FLOOR
-from admart.plans import diagnostics, insights, reports
+from admart.plans import diagnostics, insights, lookups, reports
 from admart.plans.performance import performance_staging, spend_rows
 from admart.plans.refresh import PERFORMANCE, SEARCH
 from admart.plans.reports import account_daily_spend
@@ -117,3 +117,14 @@ def test_repeated_rows_are_found_by_digest(spark, sf0001, capsys):
     plan = _simple_plan(diagnostics.duplicate_extract_loads(spark, sf0001), capsys)
     moved = [line for line in plan if "Exchange hashpartitioning" in line]
     assert moved and not any("headline1" in line or "searchterm" in line for line in moved)
+
+
+@pytest.mark.parametrize("job", [
+    lookups.latest_search_term_rows,
+])
+def test_newest_search_terms_read_only_used_columns(spark, sf0001, capsys, job):
+    plan = _plan(job(spark, sf0001), capsys)
+    schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    assert any("searchterm:" in line for line in schemas)
+    for name in ["account", "campaign", "adgroup", "totalconvvalue", "labels"]:
+        assert not any(f"{name}:" in line for line in schemas)
