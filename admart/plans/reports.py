@@ -267,7 +267,7 @@ def search_vs_ad_spend_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawReports(spark, data_dir)
     ad = (newest_load_sums(raw.ad)
           .groupBy("customerid", "day").agg(F.sum("cost").alias("ad_micros")))
-    search = (lookups.search_term_rows(raw)
+    search = (lookups.search_term_rows(raw, used=["customerid", "cost"])
               .groupBy("customerid", "day").agg(F.sum("cost").alias("search_micros")))
     both = ad.join(search, ["customerid", "day"], "full")
     ad_cost = micros_to_units(F.coalesce("ad_micros", F.lit(0)))

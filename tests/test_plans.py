@@ -122,6 +122,7 @@ def test_repeated_rows_are_found_by_digest(spark, sf0001, capsys):
 @pytest.mark.parametrize("job", [
     lookups.latest_search_term_rows,
     estimates.approx_cpc_quantiles,
+    estimates.approx_top_search_terms,
 ])
 def test_newest_search_terms_read_only_used_columns(spark, sf0001, capsys, job):
     plan = _plan(job(spark, sf0001), capsys)
