@@ -227,8 +227,8 @@ def search_term_conversion_model(spark: SparkSession, data_dir: str,
     """Smoothed conversion rates of search terms from the newest search rows
     (business days before ``until`` when given, for held-out checks)."""
     raw = RawReports(spark, data_dir)
-    search = lookups.search_term_rows(raw)
-    keywords = lookups.keyword_rows(raw)
+    search = lookups.search_term_rows(raw, used=["customerid", "clicks", "conversions"])
+    keywords = lookups.keyword_rows(raw, used=["customerid"])
     if until is not None:
         search = search.where(F.col("day") < F.lit(until))
     return term_conversion_rates(search, keywords)

@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from admart.functions.time import FLOOR
-from admart.plans import diagnostics, estimates, insights, lookups, reports
+from admart.plans import diagnostics, estimates, forecasts, insights, lookups, reports
 from admart.plans.performance import performance_staging, spend_rows
 from admart.plans.refresh import PERFORMANCE, SEARCH
 from admart.plans.reports import account_daily_spend
@@ -123,6 +123,7 @@ def test_repeated_rows_are_found_by_digest(spark, sf0001, capsys):
     lookups.latest_search_term_rows,
     estimates.approx_cpc_quantiles,
     estimates.approx_top_search_terms,
+    forecasts.search_term_conversion_model,
 ])
 def test_newest_search_terms_read_only_used_columns(spark, sf0001, capsys, job):
     plan = _plan(job(spark, sf0001), capsys)
