@@ -89,6 +89,13 @@ def test_keywords_are_not_broadcast(spark, sf0001, capsys, job):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+@pytest.mark.parametrize("job, joins", [(reports.search_term_totals, 3)])
+def test_search_term_reports_gather_nothing_on_the_driver(spark, sf0001, capsys, job, joins):
+    plan = _simple_plan(job(spark, sf0001), capsys)
+    assert not any("Broadcast" in line for line in plan)
+    assert sum("SortMergeJoin" in line for line in plan) == joins
+
+
 def test_hierarchy_is_not_broadcast(spark, sf0001, capsys):
     staging = performance_staging(RawReports(spark, sf0001), START, FINISH, FINISH)
     joins = [line for line in _simple_plan(staging, capsys) if "Join [" in line and "Inner" in line]
