@@ -87,10 +87,11 @@ def search_phrase_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_keywords(totals: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Search terms with conversions that are no keyword of their account yet."""
+    """Search terms with conversions that are no keyword of their account yet.
+    The keywords grow with the accounts, so they are not broadcast."""
     known = keywords.where("NOT isnegative AND keyword IS NOT NULL").select(F.col("customerid").alias("account_id"), "keyword").distinct()
     known = known.select("account_id", normalize_term(F.col("keyword")).alias("term")).distinct()
-    return (totals.where("conversions > 0").join(known, ["account_id", "term"], "left_anti")
+    return (totals.where("conversions > 0").join(known.hint("merge"), ["account_id", "term"], "left_anti")
             .select("account_id", "term", "clicks", "impressions", "cost", "conversions", ratio(F.col("cost"), F.col("conversions")).alias("cost_per_conversion")))
 
 
