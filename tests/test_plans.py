@@ -89,7 +89,8 @@ def test_keywords_are_not_broadcast(spark, sf0001, capsys, job):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
-@pytest.mark.parametrize("job, joins", [(reports.search_term_totals, 3), (insights.new_keyword_candidates, 4)])
+@pytest.mark.parametrize("job, joins", [(reports.search_term_totals, 3), (insights.new_keyword_candidates, 4),
+                                        (insights.search_phrase_costs, 3)])
 def test_search_term_reports_gather_nothing_on_the_driver(spark, sf0001, capsys, job, joins):
     plan = _simple_plan(job(spark, sf0001), capsys)
     assert not any("Broadcast" in line for line in plan)
